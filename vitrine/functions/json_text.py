@@ -1,0 +1,36 @@
+"""JSON text in the style the variant table stores: ', ' between items, ASCII escapes.
+
+Spark's ``to_json`` writes compact UTF-8; stored tag lists are written with a
+space after each comma and non-ASCII letters escaped as \\uXXXX, so new rows
+render the same way as the rows already in the table.
+"""
+
+from __future__ import annotations
+
+import json
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def stored_json(text: str | None) -> str | None:
+    """Re-render one JSON document in the stored style."""
+    if text is None:
+        return None
+    return json.dumps(json.loads(text))
+
+
+@pandas_udf(T.StringType())
+def _stored_json_udf(text: pd.Series) -> pd.Series:
+    return text.map(stored_json)
+
+
+def stored_json_text(text: Column) -> Column:
+    """Column version of :func:`stored_json`, evaluated in Arrow batches."""
+    return _stored_json_udf(text)
