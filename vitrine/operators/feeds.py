@@ -134,10 +134,15 @@ def crawl_stops(pages: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
+def kept_page_rows(pages: DataFrame, stops: DataFrame) -> DataFrame:
+    """The page-table rows of every kept page."""
+    return pages.join(stops.select(*CRAWL_KEY, "stop"), CRAWL_KEY).where(
+        (F.col("page") >= 1) & (F.col("page") < F.col("stop"))).drop("stop")
+
+
 def kept_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
     """(run_id, domain_pos, page) of every kept page."""
-    return pages.join(stops.select(*CRAWL_KEY, "stop"), CRAWL_KEY).where(
-        (F.col("page") >= 1) & (F.col("page") < F.col("stop"))).select(*PAGE_KEY)
+    return kept_page_rows(pages, stops).select(*PAGE_KEY)
 
 
 def kept_documents(landed: DataFrame, stops: DataFrame) -> DataFrame:
@@ -157,9 +162,9 @@ def kept_documents(landed: DataFrame, stops: DataFrame) -> DataFrame:
 
 def product_documents(landed: DataFrame) -> DataFrame:
     """Every distinct landed page whose body holds a non-empty products array, parsed."""
-    one_copy = landed.dropDuplicates(PAGE_KEY)
-    parsed = one_copy.select(*PAGE_KEY, "domain", "status", "body", parsed_body().alias("doc"))
-    return parsed.where(page_state(F.col("doc")) == GOOD).select(*PAGE_KEY, "domain", "doc")
+    parsed = landed.select(*PAGE_KEY, "domain", "status", "body", parsed_body().alias("doc"))
+    good = parsed.where(page_state(F.col("doc")) == GOOD).select(*PAGE_KEY, "domain", "doc")
+    return good.dropDuplicates(PAGE_KEY)
 
 
 def product_elements(docs: DataFrame) -> DataFrame:
@@ -286,8 +291,8 @@ def quarantine_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
 
 def ingest_counts(pages: DataFrame, stops: DataFrame) -> DataFrame:
     """Variant rows with an id written by each listed crawl position (zeros kept)."""
-    written = kept_pages(pages, stops).join(pages.select(*PAGE_KEY, "n_ids"), PAGE_KEY) \
-        .groupBy(*CRAWL_KEY).agg(F.sum("n_ids").alias("variants_written"))
+    written = kept_page_rows(pages, stops).groupBy(*CRAWL_KEY).agg(
+        F.sum("n_ids").alias("variants_written"))
     return stops.select(*CRAWL_KEY, "domain").join(written, CRAWL_KEY, "left").select(
         *CRAWL_KEY, "domain", F.coalesce("variants_written", F.lit(0)).cast("bigint")
         .alias("variants_written"))

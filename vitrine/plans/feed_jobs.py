@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.operators import feeds
 from vitrine.operators.ranking import with_row_number
 from vitrine.schema import ELEMENT_KEY, PAGE_KEY, PRODUCT_KEY, VARIANT_COLUMNS
-from vitrine.session import new_work_path
+from vitrine.session import checkpointed, new_work_path
 from vitrine.sources.tables import read_crawl_runs, read_landed_pages, stage_table, table_path
 
 
@@ -24,8 +24,10 @@ def crawl_state(spark: SparkSession, tables_dir: str):
     """(runs, landed, distinct pages, per-crawl stops) for one folder of tables."""
     runs = load_runs(spark, tables_dir)
     landed = load_landed(spark, tables_dir)
-    pages = feeds.page_table(landed)
-    return runs, landed, pages, feeds.crawl_stops(pages, runs)
+    # Both tables are small (one row per page, one per crawl) and are read several
+    # times; materialising them keeps every landed body from being parsed again.
+    pages = checkpointed(feeds.page_table(landed))
+    return runs, landed, pages, checkpointed(feeds.crawl_stops(pages, runs))
 
 
 def kept_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
