@@ -110,7 +110,7 @@ def train_forest(train: DataFrame, seed: int = 42, num_trees: int = 100, max_dep
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="score", predictionCol="predicted_score",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
-        featureSubsetStrategy="all", seed=seed)
+        featureSubsetStrategy="all", seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
     return forest.fit(data)
 
 
