@@ -9,7 +9,7 @@ from tests.conftest import data_dir, normalise
 from vitrine.plans import feed_jobs, ingest_jobs
 from vitrine.schema import VARIANT_COLUMNS
 
-SCALES = ["sf0.01", "odd"]
+SCALES = ["sf0.01", "odd", "sf0.1"]
 
 
 @pytest.fixture(scope="module", params=SCALES)
