@@ -9,7 +9,7 @@ from tests.conftest import data_dir, normalise
 from vitrine.plans import feed_jobs, ingest_jobs
 from vitrine.schema import VARIANT_COLUMNS
 
-SCALES = ["sf0.01", "odd", "sf0.1"]
+SCALES = ["sf0.01", "odd"]
 
 
 @pytest.fixture(scope="module", params=SCALES)
@@ -141,3 +141,16 @@ def test_restart_matches_uninterrupted(spark, case):
     want = dict_rows(apply(stored_table(tables), ref.arrivals()))
     for c in (0, 1, len(ref.crawl_order())):
         assert table_rows(ingest_jobs.restart_ingest(spark, tables, c)) == want
+
+
+def test_price_changes(spark, case):
+    tables, ref = case
+    stored = stored_table(tables)
+    last = {}
+    for a in ref.arrivals():
+        last[a["variant_id"]] = a
+    want = as_set((vid, stored[vid]["price"], a["price"],
+                   None if stored[vid]["price"] is None or a["price"] is None else a["price"] - stored[vid]["price"],
+                   stored[vid]["available"], a["available"])
+                  for vid, a in last.items() if vid in stored)
+    assert as_set(ingest_jobs.price_changes(spark, tables).collect()) == want

@@ -261,8 +261,12 @@ def with_arrival_seq(flat: DataFrame, runs: DataFrame) -> DataFrame:
 
 def rejected_variants(docs: DataFrame) -> DataFrame:
     """Variant elements of kept pages whose variant id is missing."""
-    return explode_variants(docs).where(F.col("variant_id").isNull()).select(
-        *ELEMENT_KEY, "product_id")
+    return rejected_of(explode_variants(docs))
+
+
+def rejected_of(elements: DataFrame) -> DataFrame:
+    """The id-less rows of exploded or flattened variant elements."""
+    return elements.where(F.col("variant_id").isNull()).select(*ELEMENT_KEY, "product_id")
 
 
 def quarantine_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:

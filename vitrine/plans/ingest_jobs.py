@@ -32,12 +32,15 @@ def ingest_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
     per-run ingest report next to the merged table.
     """
     runs, landed, pages, stops = crawl_state(spark, tables_dir)
-    docs = feeds.kept_documents(landed, stops)
+    # Kept pages are parsed and flattened once; the flat rows feed both the
+    # quarantine of id-less arrivals and the upsert.
+    flat = stage_table(feeds.flatten_variants(feeds.kept_documents(landed, stops)),
+                       new_work_path(spark, "flat-arrivals"))
     write_table(feeds.quarantine_pages(pages, stops), new_work_path(spark, "quarantined-pages"))
-    write_table(feeds.rejected_variants(docs), new_work_path(spark, "rejected-variants"))
+    write_table(feeds.rejected_of(flat), new_work_path(spark, "rejected-variants"))
     report = feeds.ingest_report(runs, stops, feeds.ingest_counts(pages, stops))
     write_table(report, new_work_path(spark, "ingest-report"))
-    batch = feeds.with_arrival_seq(feeds.flatten_variants(docs), runs)
+    batch = feeds.with_arrival_seq(flat, runs)
     merged = upsert.upsert(load_variants(spark, tables_dir), batch)
     return write_variants(merged, new_work_path(spark, "variants"))
 
@@ -122,3 +125,21 @@ def refresh_top_products(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     merged = ingest_storefronts(spark, tables_dir)
     top = scoring.top_k_products(scoring.products(merged), k)
     return top.select("rank", "variant_id", "title", "vendor", "price", "score")
+
+
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price and availability of every stored variant before and after merging all runs.
+
+    One row per stored variant id that arrived again: the stored price and
+    availability, the values its last arrival sets, and the price change
+    (NULL when either price is NULL). A catalog team uses it to review what a
+    refresh changed before publishing the new table.
+    """
+    stored = load_variants(spark, tables_dir).dropDuplicates(["variant_id"])
+    last = upsert.reduce_arrivals(arrivals(spark, tables_dir)).select(
+        "variant_id", F.col("last.price").alias("price_after"),
+        F.col("last.available").alias("available_after"))
+    return stored.join(last, "variant_id").select(
+        "variant_id", F.col("price").alias("price_before"), "price_after",
+        (F.col("price_after") - F.col("price")).alias("price_change"),
+        F.col("available").alias("available_before"), "available_after")

@@ -52,12 +52,12 @@ def catalog_run(spark: SparkSession, tables_dir: str, n_clusters: int | None = N
         k = k or latest_k
 
     # Ingest: cut crawls at their stop page, quarantine the rest, merge arrivals.
-    docs = feeds.kept_documents(landed, stops)
+    flat = stage_table(feeds.flatten_variants(feeds.kept_documents(landed, stops)), out["arrivals"])
     write_table(feeds.quarantine_pages(pages, stops), out["quarantined_pages"])
-    write_table(feeds.rejected_variants(docs), out["rejected_variants"])
-    write_report_rows = feeds.ingest_report(runs, stops, feeds.ingest_counts(pages, stops))
-    write_table(write_report_rows, out["ingest_report"])
-    batch = feeds.with_arrival_seq(feeds.flatten_variants(docs), runs)
+    write_table(feeds.rejected_of(flat), out["rejected_variants"])
+    ingest_report = feeds.ingest_report(runs, stops, feeds.ingest_counts(pages, stops))
+    write_table(ingest_report, out["ingest_report"])
+    batch = feeds.with_arrival_seq(flat, runs)
     merged = write_variants(upsert.upsert(load_variants(spark, tables_dir), batch), out["variants"])
 
     # Score: clean, scale, weight, keep the best row per title.

@@ -56,3 +56,23 @@ def stage_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """
     write_table(df, path, replace)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_variants_jdbc(spark: SparkSession, url: str, table: str, num_partitions: int,
+                       lower_id: int, upper_id: int, properties: dict | None = None) -> DataFrame:
+    """Read a variant table from a database in ``num_partitions`` parallel range scans on variant_id."""
+    df = spark.read.jdbc(url, table, column="variant_id", lowerBound=lower_id, upperBound=upper_id,
+                         numPartitions=num_partitions, properties=properties or {})
+    return _conform(df, VARIANT_SCHEMA)
+
+
+def write_variants_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 10_000,
+                        replace: bool = False, properties: dict | None = None) -> None:
+    """Write variant rows to a new database table in batched inserts.
+
+    A database upsert is not expressible through Spark's JDBC writer, so the
+    merged table is written whole to its own table, as with Parquet.
+    """
+    options = dict(properties or {}, batchsize=str(batch_size))
+    _conform(df, VARIANT_SCHEMA).write.mode("overwrite" if replace else "errorifexists") \
+        .jdbc(url, table, properties=options)
