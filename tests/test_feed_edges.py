@@ -100,11 +100,11 @@ def test_rejected_and_counts(spark):
     runs = spark.createDataFrame([(1, T0, '["s.example"]', 3, 10, None)], RUN_SCHEMA)
     pages = feeds.page_table(landed)
     stops = feeds.crawl_stops(pages, runs)
-    counts = feeds.ingest_counts(pages, stops).first()
+    docs = feeds.kept_documents(landed, stops)
+    counts = feeds.ingest_counts(feeds.explode_variants(docs), stops).first()
     with_ids = sum(1 for p in PRODUCTS if isinstance(p, dict)
                    for v in (p.get("variants") or []) if flatten(p, v)["variant_id"] is not None)
     assert counts["variants_written"] == with_ids
-    docs = feeds.kept_documents(landed, stops)
     rejected = feeds.rejected_variants(docs).collect()
     assert sorted((r["product_pos"], r["variant_pos"]) for r in rejected) == [(0, 1), (0, 5)]
     assert pages.where(F.col("page") == 1).first()["copies"] == 2

@@ -43,49 +43,42 @@ def parsed_body() -> Column:
     return F.try_parse_json("body")
 
 
-def page_state(doc: Column) -> Column:
-    """'error', 'status', 'unreadable', 'empty' or 'products' for one landed page."""
+def page_state(doc: Column, items: Column) -> Column:
+    """'error', 'status', 'unreadable', 'empty' or 'products' for one landed page.
+
+    ``items`` is the products array of ``doc`` (NULL when it is not an array);
+    the products value itself is looked at only when it is not an array.
+    """
     is_object = doc.isNotNull() & F.coalesce(F.col("body").rlike(r"^\s*\{"), F.lit(False))
     products = F.try_variant_get(doc, "$.products", "variant")
-    items = json_array(doc, "$.products")
     return (
         F.when(F.col("status").isNull(), F.lit("error"))
         .when(F.col("status") != 200, F.lit("status"))
         .when(~is_object, F.lit("unreadable"))
-        .when(products.isNull() | F.is_variant_null(products), F.lit("empty"))
+        .when(items.isNull() & (products.isNull() | F.is_variant_null(products)), F.lit("empty"))
         .when(items.isNull(), F.lit("unreadable"))
         .when(F.size(items) == 0, F.lit("empty"))
         .otherwise(F.lit(GOOD))
     )
 
 
-def _ids_on_page(doc: Column) -> Column:
-    """Number of variant elements with a variant id over all products of a page."""
-    products = F.coalesce(json_array(doc, "$.products"), F.array().cast("array<variant>"))
-
-    def with_ids(acc, product):
-        variants = F.coalesce(json_array(product, "$.variants"), F.array().cast("array<variant>"))
-        return acc + F.size(F.filter(variants, lambda v: json_value(v, "$.id", "bigint").isNotNull()))
-
-    return F.aggregate(products, F.lit(0), with_ids).cast("bigint")
+def with_products(parsed: DataFrame) -> DataFrame:
+    """Add ``items`` (the products array, extracted once) and the page ``state``."""
+    with_items = parsed.select("*", json_array(F.col("doc"), "$.products").alias("items"))
+    return with_items.withColumn("state", page_state(F.col("doc"), F.col("items")))
 
 
 def page_states(landed: DataFrame) -> DataFrame:
-    """Each landed row (copies included) with its state, product count and id count."""
-    doc = parsed_body()
-    parsed = landed.select(*PAGE_KEY, "domain", "status", "body", doc.alias("doc"))
-    state = page_state(F.col("doc"))
-    return parsed.select(
-        *PAGE_KEY, "domain", state.alias("state"),
-        F.when(state == GOOD, F.size(json_array(F.col("doc"), "$.products"))).otherwise(0)
-        .cast("int").alias("n_products"),
-        F.when(state == GOOD, _ids_on_page(F.col("doc"))).otherwise(F.lit(0).cast("bigint"))
-        .alias("n_ids"),
+    """Each landed row (copies included) with its state and product count."""
+    parsed = landed.select(*PAGE_KEY, "domain", "status", "body", parsed_body().alias("doc"))
+    return with_products(parsed).select(
+        *PAGE_KEY, "domain", "state",
+        F.when(F.col("state") == GOOD, F.size("items")).otherwise(0).cast("int").alias("n_products"),
     )
 
 
 def page_table(landed: DataFrame) -> DataFrame:
-    """One row per distinct landed page with its state, counts and number of copies.
+    """One row per distinct landed page with its state, product count and number of copies.
 
     Copies of a page are identical, so any copy's values stand for the page;
     the aggregate is combined map-side before the shuffle.
@@ -94,7 +87,6 @@ def page_table(landed: DataFrame) -> DataFrame:
         F.any_value("domain").alias("domain"),
         F.any_value("state").alias("state"),
         F.any_value("n_products").alias("n_products"),
-        F.any_value("n_ids").alias("n_ids"),
         F.count(F.lit(1)).alias("copies"),
     )
 
@@ -163,7 +155,7 @@ def kept_documents(landed: DataFrame, stops: DataFrame) -> DataFrame:
 def product_documents(landed: DataFrame) -> DataFrame:
     """Every distinct landed page whose body holds a non-empty products array, parsed."""
     parsed = landed.select(*PAGE_KEY, "domain", "status", "body", parsed_body().alias("doc"))
-    good = parsed.where(page_state(F.col("doc")) == GOOD).select(*PAGE_KEY, "domain", "doc")
+    good = with_products(parsed).where(F.col("state") == GOOD).select(*PAGE_KEY, "domain", "doc")
     return good.dropDuplicates(PAGE_KEY)
 
 
@@ -293,15 +285,27 @@ def quarantine_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
         *PAGE_KEY, "domain", reason.alias("reason"), "copies")
 
 
-def ingest_counts(pages: DataFrame, stops: DataFrame) -> DataFrame:
-    """Variant rows with an id written by each listed crawl position (zeros kept)."""
-    written = kept_page_rows(pages, stops).groupBy(*CRAWL_KEY).agg(
-        F.sum("n_ids").alias("variants_written"))
+def written_by_crawl(elements: DataFrame) -> DataFrame:
+    """Per crawl, the number of variant elements with an id among ``elements``."""
+    return elements.where(F.col("variant_id").isNotNull()).groupBy(*CRAWL_KEY).agg(
+        F.count(F.lit(1)).alias("variants_written"))
+
+
+def with_zero_counts(written: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per-crawl counts for every listed crawl position, 0 where nothing was written."""
     return stops.select(*CRAWL_KEY, "domain").join(written, CRAWL_KEY, "left").select(
         *CRAWL_KEY, "domain", F.coalesce("variants_written", F.lit(0)).cast("bigint")
         .alias("variants_written"))
 
 
+def ingest_counts(elements: DataFrame, stops: DataFrame) -> DataFrame:
+    """Variant rows with an id written by each listed crawl position (zeros kept).
+
+    ``elements`` are the exploded or flattened variant elements of kept pages.
+    """
+    return with_zero_counts(written_by_crawl(elements), stops)
+
+
 def ingest_report(runs: DataFrame, stops: DataFrame, counts: DataFrame) -> DataFrame:
     """Per run: status, hosts that ended cleanly, hosts that failed, rows written."""
     per_pos = stops.join(counts.select(*CRAWL_KEY, "variants_written"), CRAWL_KEY)

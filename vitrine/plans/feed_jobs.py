@@ -92,14 +92,15 @@ def variant_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant rows written per listed crawl position."""
-    _, _, pages, stops = crawl_state(spark, tables_dir)
-    return feeds.ingest_counts(pages, stops)
+    _, landed, _, stops = crawl_state(spark, tables_dir)
+    return feeds.ingest_counts(feeds.explode_variants(feeds.kept_documents(landed, stops)), stops)
 
 
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: status, clean and failed hosts, and variant rows written."""
-    runs, _, pages, stops = crawl_state(spark, tables_dir)
-    return feeds.ingest_report(runs, stops, feeds.ingest_counts(pages, stops))
+    runs, landed, _, stops = crawl_state(spark, tables_dir)
+    elements = feeds.explode_variants(feeds.kept_documents(landed, stops))
+    return feeds.ingest_report(runs, stops, feeds.ingest_counts(elements, stops))
 
 
 def _product_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def ingest_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
                        new_work_path(spark, "flat-arrivals"))
     write_table(feeds.quarantine_pages(pages, stops), new_work_path(spark, "quarantined-pages"))
     write_table(feeds.rejected_of(flat), new_work_path(spark, "rejected-variants"))
-    report = feeds.ingest_report(runs, stops, feeds.ingest_counts(pages, stops))
+    report = feeds.ingest_report(runs, stops, feeds.ingest_counts(flat, stops))
     write_table(report, new_work_path(spark, "ingest-report"))
     batch = feeds.with_arrival_seq(flat, runs)
     merged = upsert.upsert(load_variants(spark, tables_dir), batch)

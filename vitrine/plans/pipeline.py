@@ -55,7 +55,7 @@ def catalog_run(spark: SparkSession, tables_dir: str, n_clusters: int | None = N
     flat = stage_table(feeds.flatten_variants(feeds.kept_documents(landed, stops)), out["arrivals"])
     write_table(feeds.quarantine_pages(pages, stops), out["quarantined_pages"])
     write_table(feeds.rejected_of(flat), out["rejected_variants"])
-    ingest_report = feeds.ingest_report(runs, stops, feeds.ingest_counts(pages, stops))
+    ingest_report = feeds.ingest_report(runs, stops, feeds.ingest_counts(flat, stops))
     write_table(ingest_report, out["ingest_report"])
     batch = feeds.with_arrival_seq(flat, runs)
     merged = write_variants(upsert.upsert(load_variants(spark, tables_dir), batch), out["variants"])

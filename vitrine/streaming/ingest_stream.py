@@ -33,7 +33,8 @@ from vitrine.operators import feeds, upsert
 from vitrine.schema import CRAWL_KEY, PAGE_KEY, VARIANT_COLUMNS
 from vitrine.sources.tables import read_variants
 
-_PAGES = "run_id long, domain_pos int, page int, domain string, state string, n_products int, n_ids long, copies long"
+_PAGES = "run_id long, domain_pos int, page int, domain string, state string, n_products int, copies long"
+_COUNTS = "run_id long, domain_pos int, variants_written long"
 _PENDING = "run_id long, domain_pos int, page int, domain string, body string"
 
 
@@ -94,6 +95,7 @@ class StreamingIngest:
         old_pages = self._read(old, "pages", _PAGES)
         old_pending = self._read(old, "pending", _PENDING)
         old_reduced = self._read(old, "reduced")
+        old_counts = self._read(old, "counts", _COUNTS)
 
         path = f"{self.state_dir}/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
         batch = batch.persist()
@@ -119,7 +121,13 @@ class StreamingIngest:
         candidates = old_pending.unionByName(good_rows).dropDuplicates(PAGE_KEY)
         docs = candidates.join(newly, PAGE_KEY, "left_semi").select(
             *PAGE_KEY, "domain", feeds.parsed_body().alias("doc"))
-        arrivals = feeds.with_arrival_seq(feeds.flatten_variants(docs), self.runs)
+        # Newly kept pages are flattened once; their rows feed the counts and the upsert.
+        feeds.flatten_variants(docs).write.parquet(f"{path}/flat")
+        flat = self.spark.read.parquet(f"{path}/flat")
+        (old_counts.unionByName(feeds.written_by_crawl(flat))
+         .groupBy(*CRAWL_KEY).agg(F.sum("variants_written").alias("variants_written"))
+         .write.parquet(f"{path}/counts"))
+        arrivals = feeds.with_arrival_seq(flat, self.runs)
         reduced = upsert.reduce_arrivals(arrivals)
         if old_reduced is not None:
             reduced = upsert.combine_reduced(old_reduced, reduced)
@@ -163,8 +171,7 @@ class StreamingIngest:
         return self.stops().select("run_id", "domain_pos", "domain", "pages_kept", "stop_reason", "status")
 
     def ingest_counts(self) -> DataFrame:
-        pages = self.pages()
-        return feeds.ingest_counts(pages, feeds.crawl_stops(pages, self.runs))
+        return feeds.with_zero_counts(self._read(self.latest(), "counts", _COUNTS), self.stops())
 
 
 def start_ingest_stream(landed_stream: DataFrame, handler: StreamingIngest, checkpoint: str,
