@@ -49,3 +49,20 @@ def test_fetch_stops_like_the_ingest(spark):
         "c.example": (0, "unreadable", "fail"), "d.example": (0, "error", "fail"),
         "e.example": (0, "empty", "ok"), "f.example": (2, "missing", "fail"),
     }
+
+
+def test_fetch_in_rounds_lands_every_kept_page(spark, tmp_path):
+    from vitrine.sources.fetch import fetch_in_rounds
+    crawls = spark.createDataFrame(
+        [(1, i, d, 2 if d == "f.example" else None) for i, d in enumerate(sorted(SITES))],
+        "run_id long, domain_pos int, domain string, max_pages int")
+    landed = fetch_in_rounds(crawls, str(tmp_path / "landing"), fake_fetch, pages_per_round=2)
+    runs = spark.createDataFrame(
+        [(1, None, json.dumps(sorted(SITES)), 3, 10, None)],
+        "run_id long, started_at timestamp, domains_json string, n_clusters int, top_k int, max_pages int")
+    stops = feeds.crawl_stops(feeds.page_table(landed), runs)
+    reasons = {r["domain"]: (r["pages_kept"], r["stop_reason"]) for r in stops.collect()}
+    assert reasons == {"a.example": (2, "empty"), "b.example": (1, "status"), "c.example": (0, "unreadable"),
+                       "d.example": (0, "error"), "e.example": (0, "empty"), "f.example": (2, "missing")}
+    pages = {(r["domain"], r["page"]) for r in landed.collect()}
+    assert ("a.example", 4) in pages and ("f.example", 3) not in pages

@@ -17,7 +17,7 @@ from vitrine.plans.feed_jobs import crawl_state, load_runs
 from vitrine.plans.model_jobs import run_training, select_from
 from vitrine.plans.scoring_jobs import load_variants
 from vitrine.session import new_work_path
-from vitrine.sources.fetch import fetch_catalog_pages as fetch_pages
+from vitrine.sources.fetch import fetch_in_rounds
 from vitrine.sources.tables import stage_table, write_table, write_variants
 
 
@@ -77,8 +77,8 @@ def catalog_run(spark: SparkSession, tables_dir: str, n_clusters: int | None = N
     return selected
 
 
-def fetch_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fetch every listed storefront's pages over HTTPS and land them as a table."""
+def fetch_catalog_pages(spark: SparkSession, tables_dir: str, pages_per_round: int = 8) -> DataFrame:
+    """Fetch every listed storefront's pages over HTTPS, round by round, into a landing table."""
     runs = load_runs(spark, tables_dir)
     crawls = feeds.domain_table(runs).join(runs.select("run_id", "max_pages"), "run_id")
-    return stage_table(fetch_pages(crawls), new_work_path(spark, "landed-pages"))
+    return fetch_in_rounds(crawls, new_work_path(spark, "landed-pages"), pages_per_round=pages_per_round)

@@ -1,12 +1,16 @@
 """Distributed fetch of storefront catalog pages into a landing table.
 
-Each listed crawl position is one unit of work: its pages are requested in
-order from page 1 until a non-200 response, a transport error, a body that is
-not a JSON object with a non-empty products array, or the max_pages bound.
-Crawls are spread across tasks by hashing their key; the pages of one crawl
-stay sequential. Every response is landed as a row with its status, body and
-error, and the landed rows should be written once and read from storage
-afterwards, because a retried task fetches again.
+Each listed crawl position is requested from page 1 until a non-200 response,
+a transport error, a body that is not a JSON object with a non-empty products
+array, or the max_pages bound. Every response is landed as a row with its
+status, body and error; the landed rows are written once and read from
+storage afterwards, because a retried task fetches again.
+
+Two schedules are offered. ``fetch_catalog_pages`` walks each crawl's pages
+in order inside one task (crawls spread across tasks). ``fetch_in_rounds``
+fetches a window of pages of every unfinished crawl per round, one request
+per row, so a storefront holding a large share of all pages is spread over
+many tasks; pages past a stop may be landed, and the ingest ignores them.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine.schema import LANDED_PAGES_SCHEMA
 
@@ -79,3 +84,53 @@ def fetch_catalog_pages(crawls: DataFrame, fetcher: Fetcher | None = None,
     spread = crawls.repartition(partitions or crawls.sparkSession.sparkContext.defaultParallelism,
                                 "run_id", "domain_pos")
     return spread.mapInPandas(lambda frames: _crawl(fetch, frames), LANDED_PAGES_SCHEMA)
+
+
+def _fetch_rows(fetcher: Fetcher, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        out = []
+        for row in frame.itertuples(index=False):
+            status, body, error = fetcher(page_url(row.domain, int(row.page)))
+            out.append((row.run_id, row.domain_pos, row.domain, int(row.page), status, body, error,
+                        dt.datetime.now(dt.timezone.utc)))
+        yield pd.DataFrame(out, columns=[f.name for f in LANDED_PAGES_SCHEMA.fields])
+
+
+def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | None = None,
+                    pages_per_round: int = 8, partitions: int | None = None,
+                    max_rounds: int = 10_000) -> DataFrame:
+    """Fetch pages window by window for every crawl still running; land them at ``landing_path``.
+
+    A crawl is running while all of its landed pages so far hold products and
+    it is below its max_pages bound. Each round appends its responses to the
+    landing table, so a stopped job resumes from what was landed. Returns the
+    landing table.
+    """
+    from vitrine.operators import feeds
+
+    fetch = fetcher or http_fetcher()
+    spark = crawls.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    key = ["run_id", "domain_pos"]
+    window = F.sequence(F.lit(1), F.lit(pages_per_round))
+    for round_no in range(max_rounds):
+        try:
+            landed = spark.read.schema(LANDED_PAGES_SCHEMA).parquet(landing_path)
+            seen = feeds.page_table(landed)
+            done = seen.groupBy(*key).agg(
+                F.max("page").alias("last_page"),
+                F.max(F.when(F.col("state") != feeds.GOOD, 1).otherwise(0)).alias("stopped"))
+        except Exception:
+            done = spark.createDataFrame([], "run_id long, domain_pos int, last_page int, stopped int")
+        active = crawls.join(done, key, "left").where(F.coalesce("stopped", F.lit(0)) == 0)
+        start = F.coalesce("last_page", F.lit(0))
+        offsets = active.select(*key, "domain", "max_pages", start.alias("start"),
+                                F.explode(window).alias("offset"))
+        requests = offsets.select(*key, "domain", "max_pages", (F.col("start") + F.col("offset")).alias("page")) \
+            .where(F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages")))
+        if requests.isEmpty():
+            break
+        batch = requests.repartition(n).mapInPandas(lambda frames: _fetch_rows(fetch, frames),
+                                                    LANDED_PAGES_SCHEMA)
+        batch.write.mode("append").parquet(landing_path)
+    return spark.read.schema(LANDED_PAGES_SCHEMA).parquet(landing_path)
