@@ -43,6 +43,7 @@ class StateVersion:
     batch_id: int
     path: str
     variants_path: str | None
+    finished: int
 
 
 class StreamingIngest:
@@ -62,11 +63,11 @@ class StreamingIngest:
             rows = self.spark.read.parquet(self.commits_path).collect()
         except Exception:
             return []
-        return sorted((StateVersion(r["batch_id"], r["path"], r["variants_path"]) for r in rows),
-                      key=lambda v: v.batch_id)
+        return sorted((StateVersion(r["batch_id"], r["path"], r["variants_path"], r["finished"])
+                       for r in rows), key=lambda v: v.batch_id)
 
-    def latest(self) -> StateVersion | None:
-        versions = self.committed()
+    def latest(self, versions: list[StateVersion] | None = None) -> StateVersion | None:
+        versions = self.committed() if versions is None else versions
         return versions[-1] if versions else None
 
     def latest_variants_path(self) -> str | None:
@@ -83,15 +84,17 @@ class StreamingIngest:
 
     def stops(self, version: StateVersion | None = None) -> DataFrame:
         version = version or self.latest()
-        pages = self.pages(version)
-        return feeds.crawl_stops(pages, self.runs)
+        if version is None:
+            return feeds.crawl_stops(self.pages(None), self.runs)
+        return self.spark.read.parquet(f"{version.path}/stops")
 
     # -- one micro-batch ------------------------------------------------------------
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if any(v.batch_id == batch_id for v in self.committed()):
+        versions = self.committed()
+        if any(v.batch_id == batch_id for v in versions):
             return
-        old = self.latest()
+        old = self.latest(versions)
         old_pages = self._read(old, "pages", _PAGES)
         old_pending = self._read(old, "pending", _PENDING)
         old_reduced = self._read(old, "reduced")
@@ -109,9 +112,10 @@ class StreamingIngest:
          .write.parquet(f"{path}/pages"))
         pages = self.spark.read.parquet(f"{path}/pages")
 
-        old_stops = feeds.crawl_stops(old_pages, self.runs).select(
-            *CRAWL_KEY, F.col("stop").alias("old_stop"), F.col("stop_reason").alias("old_reason")).persist()
-        stops = feeds.crawl_stops(pages, self.runs).persist()
+        old_stops = self.stops(old).select(
+            *CRAWL_KEY, F.col("stop").alias("old_stop"), F.col("stop_reason").alias("old_reason"))
+        feeds.crawl_stops(pages, self.runs).write.parquet(f"{path}/stops")
+        stops = self.spark.read.parquet(f"{path}/stops")
         ranges = stops.select(*CRAWL_KEY, "stop", "stop_reason").join(old_stops, CRAWL_KEY)
         newly = pages.join(ranges, CRAWL_KEY).where(
             (F.col("page") >= F.col("old_stop")) & (F.col("page") < F.col("stop"))).select(*PAGE_KEY)
@@ -145,17 +149,15 @@ class StreamingIngest:
          .write.parquet(f"{path}/pending"))
 
         finished = stops.agg(F.count_if(F.col("stop_reason") != "missing")).first()[0]
-        finished_before = old_stops.agg(F.count_if(F.col("old_reason") != "missing")).first()[0]
         variants_path = None
-        if finished != finished_before or old is None:
+        if old is None or finished != old.finished:
             variants_path = f"{path}/variants"
             merged = upsert.merge_reduced(self.stored, self.spark.read.parquet(f"{path}/reduced"))
             merged.select(*VARIANT_COLUMNS).write.parquet(variants_path)
-        self.spark.createDataFrame([(batch_id, path, variants_path)],
-                                   "batch_id long, path string, variants_path string") \
+        self.spark.createDataFrame([(batch_id, path, variants_path, finished)],
+                                   "batch_id long, path string, variants_path string, finished long") \
             .write.mode("append").parquet(self.commits_path)
-        for frame in (batch, old_stops, stops):
-            frame.unpersist()
+        batch.unpersist()
 
     # -- results --------------------------------------------------------------------
 
