@@ -17,7 +17,8 @@ Each micro-batch (``foreachBatch``) reads the last committed state version,
 writes a new version (page table, pending bodies, crawl stops, reduced
 arrivals) to a fresh folder and then appends one row to a commit table; a
 batch whose commit row exists is skipped, so replays after a restart are
-harmless. The merged variant table is rewritten whenever a crawl completes.
+harmless. Whenever a crawl completes, the rows of every variant touched so
+far are published; with the untouched stored rows they form the current table.
 """
 
 from __future__ import annotations
@@ -151,9 +152,12 @@ class StreamingIngest:
         finished = stops.agg(F.count_if(F.col("stop_reason") != "missing")).first()[0]
         variants_path = None
         if old is None or finished != old.finished:
-            variants_path = f"{path}/variants"
-            merged = upsert.merge_reduced(self.stored, self.spark.read.parquet(f"{path}/reduced"))
-            merged.select(*VARIANT_COLUMNS).write.parquet(variants_path)
+            # Publish the rows of every variant touched so far; the untouched rest of the
+            # table is the stored table itself, so a completion never rewrites it whole.
+            variants_path = f"{path}/changed_variants"
+            arrived = self.spark.read.parquet(f"{path}/reduced")
+            touched = self.stored.join(arrived.select("variant_id"), "variant_id", "left_semi")
+            upsert.merge_reduced(touched, arrived).select(*VARIANT_COLUMNS).write.parquet(variants_path)
         self.spark.createDataFrame([(batch_id, path, variants_path, finished)],
                                    "batch_id long, path string, variants_path string, finished long") \
             .write.mode("append").parquet(self.commits_path)
