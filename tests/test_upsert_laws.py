@@ -90,3 +90,15 @@ def test_hand_worked_scoring(spark):
     constant = scoring.products(df.where(F.col("variant_id").isin(1, 4)))
     scores = {r["variant_id"]: r["score"] for r in constant.collect()}
     assert math.isclose(scores[1], 0.7) and math.isclose(scores[4], 0.0)
+
+
+def test_shuffled_and_broadcast_merges_agree(spark):
+    stored = [variant_row(i, f"T{i}", i, float(i), True, i) for i in range(1, 30)]
+    batch = [dict(variant_row(i % 40 + 1, "N", 1, None if i % 7 == 0 else float(i), i % 2 == 0, i), _seq=i)
+             for i in range(60)]
+    reduced = upsert.reduce_arrivals(frame(spark, batch, True))
+    broadcast = upsert.merge_reduced(frame(spark, stored), reduced)
+    shuffled = upsert.merge_reduced(frame(spark, stored), reduced, broadcast_rows=0)
+    assert table(broadcast) == table(shuffled)
+    start = {r["variant_id"]: r for r in stored}
+    assert table(broadcast) == brute(apply(start, sorted(batch, key=lambda r: r["_seq"])))
