@@ -113,7 +113,7 @@ def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | Non
     n = partitions or spark.sparkContext.defaultParallelism
     key = ["run_id", "domain_pos"]
     window = F.sequence(F.lit(1), F.lit(pages_per_round))
-    for round_no in range(max_rounds):
+    for _ in range(max_rounds):
         try:
             landed = spark.read.schema(LANDED_PAGES_SCHEMA).parquet(landing_path)
             seen = feeds.page_table(landed)
