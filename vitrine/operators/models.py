@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,10 +136,6 @@ def save_kmeans(model: KMeansModel, path: str) -> None:
     model.write().save(path)
 
 
-def vector_column(df: DataFrame, column: str) -> DataFrame:
-    return df.withColumn(column, vector_to_array(column))
-
-
 def feature_vectors(clustered: DataFrame) -> DataFrame:
     """Per product: raw clustering features, forest features (plus cluster) and the label."""
     raw = F.array(feature_value("price"), feature_value("available"), feature_value("grams"))

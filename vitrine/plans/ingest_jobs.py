@@ -13,7 +13,7 @@ from vitrine.operators import feeds, scoring, upsert
 from vitrine.operators.ranking import with_row_number
 from vitrine.plans.feed_jobs import crawl_state
 from vitrine.plans.scoring_jobs import load_variants
-from vitrine.schema import CRAWL_KEY, VARIANT_COLUMNS
+from vitrine.schema import CRAWL_KEY
 from vitrine.session import broadcast_if_small, new_work_path
 from vitrine.sources.tables import read_variants, stage_table, write_table, write_variants
 

@@ -47,9 +47,9 @@ def catalog_run(spark: SparkSession, tables_dir: str, n_clusters: int | None = N
     out = RunFolders(new_work_path(spark, "catalog-run"))
     runs, landed, pages, stops = crawl_state(spark, tables_dir)
     if n_clusters is None or k is None:
-        latest_k_clusters, latest_k = latest_parameters(runs)
-        n_clusters = n_clusters or latest_k_clusters
-        k = k or latest_k
+        requested_clusters, requested_k = latest_parameters(runs)
+        n_clusters = n_clusters or requested_clusters
+        k = k or requested_k
 
     # Ingest: cut crawls at their stop page, quarantine the rest, merge arrivals.
     flat = stage_table(feeds.flatten_variants(feeds.kept_documents(landed, stops)), out["arrivals"])
