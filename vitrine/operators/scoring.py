@@ -26,19 +26,25 @@ def feature_value(name: str) -> Column:
     return F.col(name).cast("double")
 
 
+def complete_condition() -> Column:
+    """Price, available and grams all present, and price not NaN."""
+    return (F.col("price").isNotNull() & ~F.isnan("price")
+            & F.col("available").isNotNull() & F.col("grams").isNotNull())
+
+
+def clean_condition() -> Column:
+    """A complete row with a finite price above zero."""
+    return complete_condition() & (F.col("price") > 0) & (F.col("price") < float("inf"))
+
+
 def drop_incomplete(variants: DataFrame) -> DataFrame:
     """Rows whose price, available and grams are all present and price is not NaN."""
-    return variants.where(
-        F.col("price").isNotNull() & ~F.isnan("price")
-        & F.col("available").isNotNull() & F.col("grams").isNotNull()
-    )
+    return variants.where(complete_condition())
 
 
 def positive_price(variants: DataFrame) -> DataFrame:
     """Complete rows with a finite price above zero (the cleaned rows)."""
-    return drop_incomplete(variants).where(
-        (F.col("price") > 0) & (F.col("price") < float("inf"))
-    )
+    return variants.where(clean_condition())
 
 
 def scaler_bounds(cleaned: DataFrame, features: list[str] = FEATURES) -> DataFrame:

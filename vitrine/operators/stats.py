@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.scoring import positive_price
+from vitrine.operators.scoring import clean_condition
 
 
 def one_row(*frames: DataFrame) -> DataFrame:
@@ -21,11 +21,14 @@ def one_row(*frames: DataFrame) -> DataFrame:
 
 
 def record_funnel(variants: DataFrame, products_df: DataFrame) -> DataFrame:
-    """Rows read, rows left after cleaning, and products after deduplication."""
-    read = variants.agg(F.count(F.lit(1)).alias("initial_records"))
-    cleaned = positive_price(variants).agg(F.count(F.lit(1)).alias("cleaned_records"))
+    """Rows read, rows left after cleaning, and products after deduplication.
+
+    Both row counts come from one pass over the variant table.
+    """
+    counts = variants.agg(F.count(F.lit(1)).alias("initial_records"),
+                          F.count_if(clean_condition()).alias("cleaned_records"))
     unique = products_df.agg(F.count(F.lit(1)).alias("unique_products"))
-    return one_row(read, cleaned, unique)
+    return one_row(counts, unique)
 
 
 def mean_score(df: DataFrame, name: str) -> DataFrame:
