@@ -44,20 +44,27 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best.cast("int")
 
 
-def _means(assigned: DataFrame) -> dict[int, list[float]]:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in SCALED]).collect()
-    return {r["cluster"]: [r[c] for c in SCALED] for r in rows}
+def _lloyd_round(points: DataFrame, centers: list[list[float]], previous: list[list[float]]):
+    """One Lloyd round as one aggregate: means of the points nearest each center,
+    cluster sizes, and how many points changed cluster since ``previous``."""
+    label = _nearest(centers)
+    rows = points.groupBy(label.alias("cluster")).agg(
+        *[F.avg(c).alias(c) for c in SCALED], F.count(F.lit(1)).alias("size"),
+        F.count_if(label != _nearest(previous)).alias("moved")).collect()
+    means = {r["cluster"]: [r[c] for c in SCALED] for r in rows}
+    return means, sum(r["moved"] for r in rows)
 
 
 def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300,
-                    partitions: int = 8, polish_rounds: int = 50):
+                    partitions: int = 8, polish_rounds: int = 100):
     """Cluster labels 0..k-1 for rescaled products, and the fitted MLlib model.
 
     After MLlib's fit, Lloyd rounds run until no product changes cluster, so
     every product is no farther from its own cluster's mean than from any
-    other; an emptied cluster takes the product farthest from its mean.
-    Clusters are then numbered by ascending centroid (price, available,
-    grams). Only the k centroids reach the driver.
+    other; an emptied cluster restarts at the product farthest from its own
+    center. Each round is one aggregate over the checkpointed points, with the
+    k centers as literals; only the k centers reach the driver. Clusters are
+    numbered by ascending centroid (price, available, grams).
     """
     distinct = scaled.select(*SCALED).distinct().count()
     if k < 2 or k > distinct:
@@ -67,26 +74,25 @@ def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     points = checkpointed(data.select("variant_id", *SCALED))
-    assigned = checkpointed(points.withColumn("cluster", _nearest(centers)))
+    previous = centers
     for _ in range(polish_rounds):
-        means = _means(assigned)
+        means, moved = _lloyd_round(points, centers, previous)
         for missing in [i for i in range(len(centers)) if i not in means]:
-            # An emptied cluster restarts at the product farthest from its own centroid.
+            # An emptied cluster restarts at the product farthest from its own center.
             own = F.lit(0.0)
+            label = _nearest(centers)
             for i, center in enumerate(centers):
                 d = sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(SCALED, center))
-                own = F.when(F.col("cluster") == i, d).otherwise(own)
-            far = assigned.withColumn("_d", own).orderBy(F.col("_d").desc(), "variant_id").first()
+                own = F.when(label == i, d).otherwise(own)
+            far = points.withColumn("_d", own).orderBy(F.col("_d").desc(), "variant_id").first()
             means[missing] = [far[c] for c in SCALED]
-        centers = [means[i] for i in range(len(centers))]
-        moved = checkpointed(assigned.withColumn("_new", _nearest(centers)))
-        changed = moved.where(F.col("_new") != F.col("cluster")).count()
-        assigned = moved.drop("cluster").withColumnRenamed("_new", "cluster")
-        if changed == 0 and len(_means(assigned)) == len(centers):
+            moved += 1
+        if moved == 0 and previous is not centers:
             break
+        previous, centers = centers, [means[i] for i in range(len(centers))]
     order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    labels = assigned.select("variant_id", relabel[F.col("cluster")].cast("int").alias("cluster"))
+    labels = points.select("variant_id", relabel[_nearest(centers)].cast("int").alias("cluster"))
     return labels, model, [centers[i] for i in order]
 
 
