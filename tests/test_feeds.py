@@ -154,3 +154,24 @@ def test_price_changes(spark, case):
                    stored[vid]["available"], a["available"])
                   for vid, a in last.items() if vid in stored)
     assert as_set(ingest_jobs.price_changes(spark, tables).collect()) == want
+
+
+def test_resume_after_half_applied_crawl(spark, case):
+    tables, ref = case
+    from pyspark.sql import functions as F
+    from vitrine.operators import upsert
+    from vitrine.plans.scoring_jobs import load_variants
+    from vitrine.session import new_work_path
+
+    batch = ingest_jobs.arrivals(spark, tables)
+    order = ingest_jobs.crawl_sequence(feed_jobs.load_runs(spark, tables))
+    done = order.where(F.col("crawl_seq") <= 1)
+    half = order.where(F.col("crawl_seq") == 2).select("run_id", "domain_pos")
+    applied = batch.join(done.select("run_id", "domain_pos"), ["run_id", "domain_pos"], "left_semi")
+    partial = batch.join(half, ["run_id", "domain_pos"], "left_semi").where(F.col("page") <= 1)
+    stopped = upsert.upsert(load_variants(spark, tables), applied.unionByName(partial))
+    state, log = new_work_path(spark, "state-test"), new_work_path(spark, "log-test")
+    ingest_jobs.commit_crawls(stopped, done, state, log)
+    resumed = ingest_jobs.resume_ingest(spark, batch, state, log)
+    want = dict_rows(apply(stored_table(tables), ref.arrivals()))
+    assert table_rows(resumed) == want
