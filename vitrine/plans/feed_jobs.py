@@ -13,10 +13,12 @@ from vitrine.sources.tables import read_crawl_runs, read_landed_pages, stage_tab
 
 
 def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crawl requests of ``tables_dir`` with their declared schema."""
     return read_crawl_runs(spark, table_path(tables_dir, "crawl_runs"))
 
 
 def load_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed pages of ``tables_dir`` with their declared schema."""
     return read_landed_pages(spark, table_path(tables_dir, "landed_pages"))
 
 
@@ -31,6 +33,7 @@ def crawl_state(spark: SparkSession, tables_dir: str):
 
 
 def kept_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One parsed copy of every kept page."""
     runs, landed, _, stops = crawl_state(spark, tables_dir)
     return feeds.kept_documents(landed, stops)
 

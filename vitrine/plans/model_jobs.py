@@ -57,6 +57,7 @@ def fit_models(products_df: DataFrame, n_clusters: int = 3, seed: int = 42,
 
 
 def importance_frame(spark: SparkSession, forest: RandomForestRegressionModel) -> DataFrame:
+    """The forest's feature importances as (feature, importance) rows."""
     return spark.createDataFrame(models.feature_importance(forest), "feature string, importance double")
 
 

@@ -36,6 +36,7 @@ def write_report(report: DataFrame, path: str) -> None:
 
 
 def latest_parameters(runs: DataFrame) -> tuple[int, int]:
+    """(n_clusters, top_k) of the latest crawl request by (started_at, run_id)."""
     row = runs.agg(F.max_by(F.struct("n_clusters", "top_k"), F.struct("started_at", "run_id"))
                    .alias("p")).first()["p"]
     return int(row["n_clusters"]), int(row["top_k"])

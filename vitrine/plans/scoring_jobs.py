@@ -17,10 +17,12 @@ from vitrine.sources.tables import read_variants, stage_table, table_path, write
 
 
 def load_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored variant table of ``tables_dir`` with its declared schema."""
     return read_variants(spark, table_path(tables_dir, "stored_variants"))
 
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product table (best scored row per title) of ``tables_dir``."""
     return scoring.products(load_variants(spark, tables_dir))
 
 
@@ -104,6 +106,7 @@ def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows read, rows left after cleaning, and unique products after deduplication."""
     variants = load_variants(spark, tables_dir)
     return stats.record_funnel(variants, scoring.products(variants))
 
@@ -114,26 +117,32 @@ def _products_and_top(spark: SparkSession, tables_dir: str, k: int):
 
 
 def average_score(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Mean score of all products and of the k best."""
     return stats.average_score(*_products_and_top(spark, tables_dir, k))
 
 
 def price_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, minimum, maximum and sample standard deviation of product prices."""
     return stats.price_stats(load_products(spark, tables_dir))
 
 
 def vendor_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct vendors among products."""
     return stats.vendor_count(load_products(spark, tables_dir))
 
 
 def vendor_distribution(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Products per vendor, for all products and for the k best."""
     return stats.vendor_distribution(*_products_and_top(spark, tables_dir, k))
 
 
 def top_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vendors with the most products."""
     return stats.top_vendors(load_products(spark, tables_dir))
 
 
 def catalog_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one-row statistics report of the scoring step."""
     variants = load_variants(spark, tables_dir)
     return stats.catalog_report(variants, scoring.products(variants))
 
@@ -143,21 +152,26 @@ def _top(spark: SparkSession, tables_dir: str, k: int) -> DataFrame:
 
 
 def top_k_price_summary(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Mean price and price range of the k best products."""
     return stats.top_k_price_summary(_top(spark, tables_dir, k))
 
 
 def modal_vendor(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The vendor with the most products among the k best."""
     return stats.modal_vendor(_top(spark, tables_dir, k))
 
 
 def score_quantile(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The interpolated 0.8 quantile of the k best scores."""
     return stats.score_quantile(_top(spark, tables_dir, k))
 
 
 def quantile_filter(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k best products scoring at or above their 0.8 score quantile."""
     return stats.quantile_filter(_top(spark, tables_dir, k)).select(
         "rank", "variant_id", "price", "score")
 
 
 def optimal_price_range(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Price range of the k best products at or above their 0.8 score quantile."""
     return stats.optimal_price_range(_top(spark, tables_dir, k))
