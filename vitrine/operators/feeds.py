@@ -244,8 +244,8 @@ def with_arrival_seq(flat: DataFrame, runs: DataFrame) -> DataFrame:
 
     Adds ``seq``, a struct that sorts in arrival order, and ``started_at``.
     """
-    started = runs.select("run_id", "started_at")
-    rows = flat.where(F.col("variant_id").isNotNull()).join(F.broadcast(started), "run_id")
+    started = broadcast_if_small(runs.select("run_id", "started_at"))
+    rows = flat.where(F.col("variant_id").isNotNull()).join(started, "run_id")
     seq = F.struct(*[F.col(c) for c in ["started_at", "run_id", "domain_pos", "page",
                                         "product_pos", "variant_pos"]])
     return rows.withColumn("seq", seq)
