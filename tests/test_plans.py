@@ -30,3 +30,14 @@ def test_python_only_for_html_and_tag_text(spark):
         assert "EvalPython" not in plan_of(job(spark, tables)), job.__name__
     plan = plan_of(feed_jobs.flatten_variants(spark, tables))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_small_upsert_does_not_shuffle_the_stored_table(spark):
+    from vitrine.operators import upsert
+    from vitrine.plans import ingest_jobs
+    from vitrine.plans.scoring_jobs import load_variants
+
+    tables = data_dir("sf0.01")
+    plan = plan_of(upsert.upsert(load_variants(spark, tables), ingest_jobs.arrivals(spark, tables)))
+    assert "Exchange hashpartitioning" not in plan
+    assert "BroadcastHashJoin" in plan
