@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.text_arrays import byte_codes, range_hashes
-from vitrine.session import checkpointed
+from vitrine.session import broadcast_if_small, checkpointed
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 MEAN_CHUNK = 4096  # bytes, a power of two
@@ -75,6 +75,7 @@ def chunk_recipes(docs: DataFrame) -> DataFrame:
     chunks = recipes.select("doc_id", F.explode(F.arrays_zip("ids", "digests")).alias("c")).select(
         "doc_id", "c.ids", "c.digests")
     clashing = chunks.groupBy("ids").agg(F.min("digests").alias("a"), F.max("digests").alias("b")).where("a <> b")
+    clashing = broadcast_if_small(checkpointed(clashing.select("ids")))  # next to none at 64 bits
     unsafe = chunks.join(clashing, "ids", "left_semi").select("doc_id").distinct().withColumn("unsafe", F.lit(True))
     return recipes.join(unsafe, "doc_id", "left").select(
         "doc_id", "n_chars", "text_sha256", "ids",
