@@ -148,11 +148,11 @@ def removed_passages(docs: DataFrame) -> DataFrame:
                "regions array<struct<anchor:bigint, content:bigint, start:int, size:int>>"))
     spots = scanned.where("doc_id is not null").select("doc_id", "text_key", F.explode("regions").alias("r")).select(
         "doc_id", "text_key", "r.*")
-    distinct = spots.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "text_key", "start", "size")).alias("first"), F.max("doc_id").alias("last"))
-    distinct = checkpointed(distinct)
-    repeated = distinct.groupBy("anchor").agg(F.min("first.doc_id").alias("a"), F.max("last").alias("b")).where("a < b")
-    wanted = checkpointed(distinct.join(repeated, "anchor", "left_semi").select("anchor", "content", "first.*"))
+    # Most anchors occur in one document; the rest is all that moves from here on.
+    repeated = spots.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    spots = checkpointed(spots.join(checkpointed(repeated.select("anchor")), "anchor", "left_semi"))
+    wanted = checkpointed(spots.groupBy("anchor", "content").agg(
+        F.min(F.struct("doc_id", "text_key", "start", "size")).alias("first")).select("anchor", "content", "first.*"))
     asked = wanted.groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("anchor", "content", "start", "size")).alias("asked"))
     regions = source.join(asked, ["doc_id", "text_key"]).mapInArrow(
