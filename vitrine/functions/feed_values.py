@@ -24,7 +24,7 @@ _KINDS = {
 # fraction, optionally a zone (Z or +HH:MM / -HH:MM). Group 1 is the date and
 # group 2 the time; the fraction and zone are dropped, not applied.
 TIMESTAMP_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 
 # A plain decimal number written as text, allowing white space around it.
@@ -38,6 +38,18 @@ def json_value(doc: Column, path: str, spark_type: str) -> Column:
     return F.when(kind.isin(_KINDS[spark_type]), F.try_variant_get(value, "$", spark_type))
 
 
+def strict_json(text: Column) -> Column:
+    """``text`` parsed into a VARIANT; NULL unless all of it is one JSON value.
+
+    The parser stops after the first value, so the text is parsed as a member of
+    an object whose other member must follow it.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')))
+    members = F.size(F.try_variant_get(whole, "$", "map<string,variant>"))
+    only = (members == 2) & F.try_variant_get(whole, "$.end", "boolean")
+    return F.when(only, F.try_variant_get(whole, "$.value", "variant"))
+
+
 def json_array(doc: Column, path: str) -> Column:
     """The array at ``path`` as ARRAY<VARIANT>, or NULL when it is not an array."""
     return F.try_variant_get(doc, path, "array<variant>")

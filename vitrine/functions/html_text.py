@@ -27,25 +27,36 @@ class _TextCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parts: list[str] = []
+        self.node: list[str] = []  # the parser may hand over one text node in pieces
         self.hidden = 0
 
+    def end_node(self) -> None:
+        text = "".join(self.node).strip()
+        if text:
+            self.parts.append(text)
+        self.node.clear()
+
     def handle_starttag(self, tag, attrs):
+        self.end_node()
         if tag in _HIDDEN:
             self.hidden += 1
 
     def handle_endtag(self, tag):
+        self.end_node()
         if tag in _HIDDEN and self.hidden > 0:
             self.hidden -= 1
 
     def handle_startendtag(self, tag, attrs):
-        pass
+        self.end_node()
+
+    def handle_comment(self, data):
+        self.end_node()
+
+    handle_decl = handle_pi = unknown_decl = handle_comment
 
     def handle_data(self, data):
-        if self.hidden:
-            return
-        text = data.strip()
-        if text:
-            self.parts.append(text)
+        if not self.hidden:
+            self.node.append(data)
 
 
 def html_text(html: str | None) -> str:
@@ -55,6 +66,7 @@ def html_text(html: str | None) -> str:
     collector = _TextCollector()
     collector.feed(html)
     collector.close()
+    collector.end_node()
     return " ".join(collector.parts)
 
 

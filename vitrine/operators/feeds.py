@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.feed_values import (
-    image_fields, json_array, json_value, normalize_timestamp, parse_price, tags_json,
+    image_fields, json_array, json_value, normalize_timestamp, parse_price, strict_json, tags_json,
 )
 from vitrine.functions.html_text import html_to_text
 from vitrine.schema import CRAWL_KEY, ELEMENT_KEY, PAGE_KEY, PRODUCT_KEY, VARIANT_COLUMNS
@@ -27,20 +27,25 @@ from vitrine.session import broadcast_if_small
 GOOD = "products"
 
 
+def host_list() -> Column:
+    """The run's host names in order; NULL when ``domains_json`` is not a JSON array."""
+    return F.try_variant_get(strict_json(F.col("domains_json")), "$", "array<string>")
+
+
 def domain_table(runs: DataFrame) -> DataFrame:
     """One row per listed host position of each run: run_id, domain_pos, domain.
 
     Order and repeats are kept and the host text is unchanged; a run whose
     host list is not a readable JSON array gives no rows.
     """
-    hosts = F.from_json("domains_json", "array<string>")
+    hosts = host_list()
     return runs.select("run_id", F.posexplode(hosts).alias("domain_pos", "domain")).select(
         "run_id", F.col("domain_pos").cast("int"), "domain")
 
 
 def parsed_body() -> Column:
     """The body parsed once into a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json("body")
+    return strict_json(F.col("body"))
 
 
 def page_state(doc: Column, items: Column) -> Column:
@@ -315,7 +320,7 @@ def ingest_report(runs: DataFrame, stops: DataFrame, counts: DataFrame) -> DataF
         F.array_sort(F.collect_list(F.when(F.col("stop_reason") != "empty", entry))).alias("fail_pos"),
         F.sum("variants_written").alias("written"),
     )
-    readable = F.from_json("domains_json", "array<string>").isNotNull()
+    readable = host_list().isNotNull()
     joined = runs.select("run_id", readable.alias("readable")).join(grouped, "run_id", "left")
     empty = F.array().cast("array<string>")
     return joined.select(

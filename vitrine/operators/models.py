@@ -1,16 +1,18 @@
 """Product segmentation with k-means and a random forest that models the score.
 
 Both fits use MLlib. MLlib's results depend on how the input is partitioned, so
-each fit first hash-partitions the products by variant_id into a fixed number
-of partitions and sorts within them: the same data and seed then give the
+each fit first hash-partitions the products by variant_id into a number of
+partitions that follows from their count and sorts within them: the same data and seed then give the
 same model whatever the layout of the input files.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark import SparkContext
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +21,14 @@ from vitrine.schema import FEATURES
 from vitrine.session import checkpointed
 
 SCALED = [f"{f}_scaled" for f in FEATURES]
+LEAST_PARTITIONS = 8
+ROWS_PER_PARTITION = 200_000
 FOREST_FEATURES = ["price", "available", "grams", "cluster"]
 
 
-def canonical_layout(df: DataFrame, partitions: int, key: str = "variant_id") -> DataFrame:
-    """Hash-partition by ``key`` into a fixed count and sort within partitions."""
+def canonical_layout(df: DataFrame, key: str = "variant_id") -> DataFrame:
+    """Hash-partition by ``key``, one partition per so many rows, and sort within partitions."""
+    partitions = max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
     return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
@@ -56,20 +61,21 @@ def _lloyd_round(points: DataFrame, centers: list[list[float]], previous: list[l
 
 
 def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300,
-                    partitions: int = 8, polish_rounds: int = 100):
-    """Cluster labels 0..k-1 for rescaled products, and the fitted MLlib model.
+                    polish_rounds: int = 1000):
+    """Cluster labels 0..k-1 for rescaled products, and the model that gives them.
 
     After MLlib's fit, Lloyd rounds run until no product changes cluster, so
     every product is no farther from its own cluster's mean than from any
     other; an emptied cluster restarts at the product farthest from its own
     center. Each round is one aggregate over the checkpointed points, with the
     k centers as literals; only the k centers reach the driver. Clusters are
-    numbered by ascending centroid (price, available, grams).
+    numbered by ascending centroid (price, available, grams). Products that still
+    move after ``polish_rounds`` rounds are an error, never a partial result.
     """
     distinct = scaled.select(*SCALED).distinct().count()
     if k < 2 or k > distinct:
         raise ValueError(f"n_clusters must be between 2 and {distinct} distinct feature points")
-    data = canonical_layout(scaled.select("variant_id", *SCALED), partitions)
+    data = canonical_layout(scaled.select("variant_id", *SCALED))
     data = VectorAssembler(inputCols=SCALED, outputCol="features").transform(data)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -90,10 +96,11 @@ def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int
         if moved == 0 and previous is not centers:
             break
         previous, centers = centers, [means[i] for i in range(len(centers))]
-    order = sorted(range(len(centers)), key=lambda i: tuple(centers[i]))
-    relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
-    labels = points.select("variant_id", relabel[_nearest(centers)].cast("int").alias("cluster"))
-    return labels, model, [centers[i] for i in order]
+    else:
+        raise RuntimeError(f"products still change clusters after {polish_rounds} rounds")
+    centers = sorted(centers)
+    labels = points.select("variant_id", _nearest(centers).cast("int").alias("cluster"))
+    return labels, KMeansModel(centers), centers
 
 
 def forest_frame(df: DataFrame) -> DataFrame:
@@ -109,9 +116,9 @@ def _assemble(df: DataFrame) -> DataFrame:
 
 
 def train_forest(train: DataFrame, seed: int = 42, num_trees: int = 100, max_depth: int = 10,
-                 max_bins: int = 128, partitions: int = 8) -> RandomForestRegressionModel:
+                 max_bins: int = 128) -> RandomForestRegressionModel:
     """Fit the forest that predicts ``score`` from price, available, grams and cluster."""
-    data = _assemble(canonical_layout(train, partitions))
+    data = _assemble(canonical_layout(train))
     forest = RandomForestRegressor(
         featuresCol="features", labelCol="score", predictionCol="predicted_score",
         numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins,
@@ -139,7 +146,12 @@ def load_forest(path: str) -> RandomForestRegressionModel:
 
 
 def save_kmeans(model: KMeansModel, path: str) -> None:
-    model.write().save(path)
+    """Save the model; ``load_kmeans`` reads it back."""
+    model.save(SparkContext.getOrCreate(), path)
+
+
+def load_kmeans(path: str) -> KMeansModel:
+    return KMeansModel.load(SparkContext.getOrCreate(), path)
 
 
 def feature_vectors(clustered: DataFrame) -> DataFrame:

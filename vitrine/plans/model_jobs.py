@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import metrics, models, scoring
-from vitrine.operators.silhouette import silhouette_estimate
+from vitrine.operators.silhouette import silhouette_score
 from vitrine.operators.stats import counts_map, one_row
 from vitrine.plans.scoring_jobs import load_products
 from vitrine.schema import PRODUCT_COLUMNS
@@ -66,8 +66,7 @@ def training_report_of(fit: ModelFit) -> DataFrame:
     spark = fit.products.sparkSession
     points = fit.scaled.join(fit.clustered.select("variant_id", "cluster"), "variant_id").select(
         F.col("variant_id").alias("id"), "cluster", F.array(*models.SCALED).alias("x"))
-    # Exact up to 20,000 products; a seeded sample estimate beyond, where all pairs cost too much.
-    sil = silhouette_estimate(points).select("silhouette_score")
+    sil = silhouette_score(points)  # exact at every size; its work grows with the square of the products
     sizes = metrics.cluster_counts(fit.clustered).agg(counts_map("cluster", "count").alias("cluster_sizes"))
     test = fit.test_predictions()
     importances = importance_frame(spark, fit.forest).agg(

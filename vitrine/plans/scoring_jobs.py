@@ -94,7 +94,7 @@ def score_catalog(spark: SparkSession, tables_dir: str, weights: dict[str, float
     scored = scoring.weighted_score(scoring.minmax_scale(cleaned, bounds), weights)
     staged = stage_table(scoring.best_per_title(scored, key), new_work_path(spark, "products"))
     report = stats.catalog_report(variants, staged)
-    report.select(F.to_json(F.struct("*")).alias("report")).write.text(
+    report.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("report")).write.text(
         new_work_path(spark, "catalog-report"))
     return scoring.rank_by_score(staged).select(
         "variant_id", "title", "vendor", "price", "available", "grams", "score", "rank")

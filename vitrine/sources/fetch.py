@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +98,7 @@ def _fetch_rows(fetcher: Fetcher, frames: Iterator[pd.DataFrame]) -> Iterator[pd
 
 
 def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | None = None,
-                    pages_per_round: int = 8, partitions: int | None = None,
-                    max_rounds: int = 10_000) -> DataFrame:
+                    pages_per_round: int = 8, partitions: int | None = None) -> DataFrame:
     """Fetch pages window by window for every crawl still running; land them at ``landing_path``.
 
     A crawl is running while all of its landed pages so far hold products and
@@ -113,14 +113,16 @@ def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | Non
     n = partitions or spark.sparkContext.defaultParallelism
     key = ["run_id", "domain_pos"]
     window = F.sequence(F.lit(1), F.lit(pages_per_round))
-    for _ in range(max_rounds):
+    while True:
         try:
             landed = spark.read.schema(LANDED_PAGES_SCHEMA).parquet(landing_path)
             seen = feeds.page_table(landed)
             done = seen.groupBy(*key).agg(
                 F.max("page").alias("last_page"),
                 F.max(F.when(F.col("state") != feeds.GOOD, 1).otherwise(0)).alias("stopped"))
-        except Exception:
+        except AnalysisException as missing:  # nothing landed yet; other faults must not restart the fetch
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             done = spark.createDataFrame([], "run_id long, domain_pos int, last_page int, stopped int")
         active = crawls.join(done, key, "left").where(F.coalesce("stopped", F.lit(0)) == 0)
         start = F.coalesce("last_page", F.lit(0))

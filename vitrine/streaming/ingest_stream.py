@@ -26,6 +26,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -62,7 +63,9 @@ class StreamingIngest:
     def committed(self) -> list[StateVersion]:
         try:
             rows = self.spark.read.parquet(self.commits_path).collect()
-        except Exception:
+        except AnalysisException as missing:  # no commit yet; other faults must not drop the state
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted((StateVersion(r["batch_id"], r["path"], r["variants_path"], r["finished"])
                        for r in rows), key=lambda v: v.batch_id)
