@@ -100,7 +100,7 @@ def test_rejected_and_counts(spark):
     runs = spark.createDataFrame([(1, T0, '["s.example"]', 3, 10, None)], RUN_SCHEMA)
     pages = feeds.page_table(landed)
     stops = feeds.crawl_stops(pages, runs)
-    docs = feeds.kept_documents(landed, stops)
+    docs = feeds.kept_documents(landed, stops, pages)
     counts = feeds.ingest_counts(feeds.explode_variants(docs), stops).first()
     with_ids = sum(1 for p in PRODUCTS if isinstance(p, dict)
                    for v in (p.get("variants") or []) if flatten(p, v)["variant_id"] is not None)

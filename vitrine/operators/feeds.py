@@ -9,7 +9,7 @@ The per-page work (parsing, classifying, counting ids) is narrow; only small
 per-page and per-crawl rows are shuffled to find each crawl's stop page, and
 the first missing page is found with an anti-join on the full page key rather
 than a window over a crawl, so one huge storefront does not land on one task.
-Bodies are shuffled once, after the pages past each stop are filtered out.
+Bodies are not shuffled, but for the few pages that were landed more than once.
 """
 
 from __future__ import annotations
@@ -142,18 +142,22 @@ def kept_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
     return kept_page_rows(pages, stops).select(*PAGE_KEY)
 
 
-def kept_documents(landed: DataFrame, stops: DataFrame) -> DataFrame:
+def kept_documents(landed: DataFrame, stops: DataFrame, pages: DataFrame) -> DataFrame:
     """The parsed body of each kept page, one copy per page.
 
-    Landed rows past their crawl's stop are dropped before the bodies are
-    shuffled for deduplication. The per-crawl stop table is broadcast only
-    when a count shows it small; otherwise the join shuffles, and adaptive
-    execution splits a storefront that holds an outsized share of pages.
+    Landed rows past their crawl's stop are dropped where they are read. Bodies
+    stay in place too: the page table tells which pages were landed more than
+    once, and only their rows are shuffled to leave one copy. The small tables
+    are broadcast only when a count shows them small; otherwise the joins
+    shuffle, and adaptive execution splits a storefront that holds an outsized
+    share of pages.
     """
     cut = broadcast_if_small(stops.select(*CRAWL_KEY, "stop"))
     rows = landed.join(cut, CRAWL_KEY).where(
         (F.col("page") >= 1) & (F.col("page") < F.col("stop")))
-    one_copy = rows.dropDuplicates(PAGE_KEY)
+    repeated = broadcast_if_small(pages.where(F.col("copies") > 1).select(*PAGE_KEY))
+    once = rows.join(repeated, PAGE_KEY, "left_anti")
+    one_copy = once.unionByName(rows.join(repeated, PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY))
     return one_copy.select(*PAGE_KEY, "domain", parsed_body().alias("doc"))
 
 

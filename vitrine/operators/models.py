@@ -37,7 +37,7 @@ def rescale_products(products_df: DataFrame) -> DataFrame:
     return minmax_scale(products_df, scaler_bounds(products_df))
 
 
-def _nearest(centers: list[list[float]]) -> Column:
+def nearest_center(centers: list[list[float]]) -> Column:
     """Index of the nearest center (ties to the lowest index) for the scaled features."""
     dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(SCALED, center))
              for center in centers]
@@ -52,10 +52,10 @@ def _nearest(centers: list[list[float]]) -> Column:
 def _lloyd_round(points: DataFrame, centers: list[list[float]], previous: list[list[float]]):
     """One Lloyd round as one aggregate: means of the points nearest each center,
     cluster sizes, and how many points changed cluster since ``previous``."""
-    label = _nearest(centers)
+    label = nearest_center(centers)
     rows = points.groupBy(label.alias("cluster")).agg(
         *[F.avg(c).alias(c) for c in SCALED], F.count(F.lit(1)).alias("size"),
-        F.count_if(label != _nearest(previous)).alias("moved")).collect()
+        F.count_if(label != nearest_center(previous)).alias("moved")).collect()
     means = {r["cluster"]: [r[c] for c in SCALED] for r in rows}
     return means, sum(r["moved"] for r in rows)
 
@@ -86,7 +86,7 @@ def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int
         for missing in [i for i in range(len(centers)) if i not in means]:
             # An emptied cluster restarts at the product farthest from its own center.
             own = F.lit(0.0)
-            label = _nearest(centers)
+            label = nearest_center(centers)
             for i, center in enumerate(centers):
                 d = sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(SCALED, center))
                 own = F.when(label == i, d).otherwise(own)
@@ -99,7 +99,7 @@ def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int
     else:
         raise RuntimeError(f"products still change clusters after {polish_rounds} rounds")
     centers = sorted(centers)
-    labels = points.select("variant_id", _nearest(centers).cast("int").alias("cluster"))
+    labels = points.select("variant_id", nearest_center(centers).cast("int").alias("cluster"))
     return labels, KMeansModel(centers), centers
 
 

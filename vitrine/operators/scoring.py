@@ -47,12 +47,15 @@ def positive_price(variants: DataFrame) -> DataFrame:
     return variants.where(clean_condition())
 
 
+def bound_columns(features: list[str] = FEATURES) -> list[Column]:
+    """Aggregates ``<f>_min`` and ``<f>_max`` of each feature."""
+    return [how(feature_value(f)).alias(f"{f}_{name}")
+            for f in features for how, name in ((F.min, "min"), (F.max, "max"))]
+
+
 def scaler_bounds(cleaned: DataFrame, features: list[str] = FEATURES) -> DataFrame:
     """One row holding ``<f>_min`` and ``<f>_max`` of each feature over ``cleaned``."""
-    aggs = []
-    for f in features:
-        aggs += [F.min(feature_value(f)).alias(f"{f}_min"), F.max(feature_value(f)).alias(f"{f}_max")]
-    return cleaned.agg(*aggs)
+    return cleaned.agg(*bound_columns(features))
 
 
 def bounds_by_feature(bounds: DataFrame, features: list[str] = FEATURES) -> DataFrame:
@@ -61,6 +64,12 @@ def bounds_by_feature(bounds: DataFrame, features: list[str] = FEATURES) -> Data
     return bounds.selectExpr(f"stack({len(features)}, {stack}) AS (feature, min_value, max_value)")
 
 
+def bounds_of_features(rows: DataFrame, features: list[str] = FEATURES) -> DataFrame:
+    """The one-row bounds back from saved rows (feature, min_value, max_value)."""
+    return rows.agg(*[F.max(F.when(F.col("feature") == f, F.col(f"{b}_value"))).alias(f"{f}_{b}")
+                      for f in features for b in ("min", "max")])
+
+
 def scaled(name: str) -> Column:
     """(x - min) / (max - min) against the joined bounds; 0 for a constant feature."""
     x = feature_value(name)

@@ -24,8 +24,11 @@ def load_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def crawl_state(spark: SparkSession, tables_dir: str):
     """(runs, landed, distinct pages, per-crawl stops) for one folder of tables."""
-    runs = load_runs(spark, tables_dir)
-    landed = load_landed(spark, tables_dir)
+    return crawl_state_of(load_runs(spark, tables_dir), load_landed(spark, tables_dir))
+
+
+def crawl_state_of(runs: DataFrame, landed: DataFrame):
+    """(runs, landed, distinct pages, per-crawl stops) for given crawl requests and landed pages."""
     # Both tables are small (one row per page, one per crawl) and are read several
     # times; materialising them keeps every landed body from being parsed again.
     pages = checkpointed(feeds.page_table(landed))
@@ -34,8 +37,8 @@ def crawl_state(spark: SparkSession, tables_dir: str):
 
 def kept_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One parsed copy of every kept page."""
-    runs, landed, _, stops = crawl_state(spark, tables_dir)
-    return feeds.kept_documents(landed, stops)
+    runs, landed, pages, stops = crawl_state(spark, tables_dir)
+    return feeds.kept_documents(landed, stops, pages)
 
 
 def domain_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,8 +88,8 @@ def flatten_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def variant_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storable arrivals of all runs numbered in arrival order, written as a batch."""
-    runs, landed, _, stops = crawl_state(spark, tables_dir)
-    flat = feeds.flatten_variants(feeds.kept_documents(landed, stops))
+    runs, landed, pages, stops = crawl_state(spark, tables_dir)
+    flat = feeds.flatten_variants(feeds.kept_documents(landed, stops, pages))
     rows = feeds.with_arrival_seq(flat, runs).drop("seq")
     numbered = with_row_number(rows, feeds.arrival_order(), "arrival_seq")
     batch = numbered.select("arrival_seq", *VARIANT_COLUMNS)
@@ -95,14 +98,14 @@ def variant_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Variant rows written per listed crawl position."""
-    _, landed, _, stops = crawl_state(spark, tables_dir)
-    return feeds.ingest_counts(feeds.explode_variants(feeds.kept_documents(landed, stops)), stops)
+    _, landed, pages, stops = crawl_state(spark, tables_dir)
+    return feeds.ingest_counts(feeds.explode_variants(feeds.kept_documents(landed, stops, pages)), stops)
 
 
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: status, clean and failed hosts, and variant rows written."""
-    runs, landed, _, stops = crawl_state(spark, tables_dir)
-    elements = feeds.explode_variants(feeds.kept_documents(landed, stops))
+    runs, landed, pages, stops = crawl_state(spark, tables_dir)
+    elements = feeds.explode_variants(feeds.kept_documents(landed, stops, pages))
     return feeds.ingest_report(runs, stops, feeds.ingest_counts(elements, stops))
 
 

@@ -21,7 +21,7 @@ from vitrine.sources.tables import read_variants, stage_table, write_table, writ
 def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All storable arrivals of all runs (32 columns, positions and ``seq``)."""
     runs, landed, pages, stops = crawl_state(spark, tables_dir)
-    flat = feeds.flatten_variants(feeds.kept_documents(landed, stops))
+    flat = feeds.flatten_variants(feeds.kept_documents(landed, stops, pages))
     return feeds.with_arrival_seq(flat, runs)
 
 
@@ -34,7 +34,7 @@ def ingest_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs, landed, pages, stops = crawl_state(spark, tables_dir)
     # Kept pages are parsed and flattened once; the flat rows feed both the
     # quarantine of id-less arrivals and the upsert.
-    flat = stage_table(feeds.flatten_variants(feeds.kept_documents(landed, stops)),
+    flat = stage_table(feeds.flatten_variants(feeds.kept_documents(landed, stops, pages)),
                        new_work_path(spark, "flat-arrivals"))
     write_table(feeds.quarantine_pages(pages, stops), new_work_path(spark, "quarantined-pages"))
     write_table(feeds.rejected_of(flat), new_work_path(spark, "rejected-variants"))
@@ -105,7 +105,7 @@ def restart_ingest(spark: SparkSession, tables_dir: str, committed_crawls: int |
     By default the stop falls after half of the crawls.
     """
     runs, landed, pages, stops = crawl_state(spark, tables_dir)
-    batch = feeds.with_arrival_seq(feeds.flatten_variants(feeds.kept_documents(landed, stops)), runs)
+    batch = feeds.with_arrival_seq(feeds.flatten_variants(feeds.kept_documents(landed, stops, pages)), runs)
     batch = stage_table(batch, new_work_path(spark, "arrivals"))
     order = crawl_sequence(runs)
     if committed_crawls is None:

@@ -27,12 +27,16 @@ from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
+from vitrine.operators import feeds
 from vitrine.schema import LANDED_PAGES_SCHEMA
+from vitrine.session import checkpointed
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Fetcher = Callable[[str], tuple]
+Responder = Callable[[DataFrame], DataFrame]
 
 
 def page_url(domain: str, page: int) -> str:
@@ -97,42 +101,63 @@ def _fetch_rows(fetcher: Fetcher, frames: Iterator[pd.DataFrame]) -> Iterator[pd
         yield pd.DataFrame(out, columns=[f.name for f in LANDED_PAGES_SCHEMA.fields])
 
 
+def responses_over_http(fetcher: Fetcher | None = None) -> Responder:
+    """A responder that sends one request per row (run_id, domain_pos, domain, page)."""
+    fetch = fetcher or http_fetcher()
+    return lambda requests: requests.mapInPandas(lambda frames: _fetch_rows(fetch, frames), LANDED_PAGES_SCHEMA)
+
+
+def _landed_before(landing_path: str, crawls: DataFrame) -> DataFrame | None:
+    """What an earlier, stopped fetch landed, with its round; None when there is nothing."""
+    schema = StructType([*LANDED_PAGES_SCHEMA.fields, StructField("round", IntegerType())])
+    try:
+        return crawls.sparkSession.read.schema(schema).parquet(landing_path)
+    except AnalysisException as missing:  # other faults must not restart the fetch
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | None = None,
-                    pages_per_round: int = 8, partitions: int | None = None) -> DataFrame:
+                    pages_per_round: int = 8, partitions: int | None = None,
+                    respond: Responder | None = None) -> DataFrame:
     """Fetch pages window by window for every crawl still running; land them at ``landing_path``.
 
     A crawl is running while all of its landed pages so far hold products and
-    it is below its max_pages bound. Each round appends its responses to the
-    landing table, so a stopped job resumes from what was landed. Returns the
-    landing table.
+    it is below its max_pages bound. Each round lands its responses in a folder
+    of its own and only those are parsed to see which crawls go on; a stopped
+    job resumes from what was landed. With ``pages_per_round`` 1 no page past a
+    crawl's end is requested. ``respond`` turns requests into landed rows (by
+    default over HTTPS with ``fetcher``). Returns the landing table.
     """
-    from vitrine.operators import feeds
-
-    fetch = fetcher or http_fetcher()
+    respond = respond or responses_over_http(fetcher)
     spark = crawls.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
     key = ["run_id", "domain_pos"]
-    window = F.sequence(F.lit(1), F.lit(pages_per_round))
+
+    def go_on(running: DataFrame, landed: DataFrame) -> DataFrame:
+        """The running crawls after ``landed``: those with nothing in it, or with products only."""
+        seen = feeds.page_states(landed).groupBy(*key).agg(
+            F.max("page").alias("last"), F.bool_and(F.col("state") == feeds.GOOD).alias("good"))
+        return checkpointed(running.join(seen, key, "left").where(F.coalesce("good", F.lit(True))).select(
+            *key, "domain", "max_pages", F.coalesce("last", "done").alias("done")))
+
+    running = crawls.select(*key, "domain", "max_pages", F.lit(0).alias("done"))
+    before = _landed_before(landing_path, crawls)
+    number = 0
+    if before is not None:
+        running = go_on(running, before)
+        number = (before.agg(F.max("round")).first()[0] or 0) + 1
     while True:
-        try:
-            landed = spark.read.schema(LANDED_PAGES_SCHEMA).parquet(landing_path)
-            seen = feeds.page_table(landed)
-            done = seen.groupBy(*key).agg(
-                F.max("page").alias("last_page"),
-                F.max(F.when(F.col("state") != feeds.GOOD, 1).otherwise(0)).alias("stopped"))
-        except AnalysisException as missing:  # nothing landed yet; other faults must not restart the fetch
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            done = spark.createDataFrame([], "run_id long, domain_pos int, last_page int, stopped int")
-        active = crawls.join(done, key, "left").where(F.coalesce("stopped", F.lit(0)) == 0)
-        start = F.coalesce("last_page", F.lit(0))
-        offsets = active.select(*key, "domain", "max_pages", start.alias("start"),
-                                F.explode(window).alias("offset"))
-        requests = offsets.select(*key, "domain", "max_pages", (F.col("start") + F.col("offset")).alias("page")) \
-            .where(F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages")))
+        page = F.explode(F.sequence(F.col("done") + 1, F.col("done") + pages_per_round)).alias("page")
+        requests = running.select(*key, "domain", "max_pages", page).where(
+            F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages")))
         if requests.isEmpty():
             break
-        batch = requests.repartition(n).mapInPandas(lambda frames: _fetch_rows(fetch, frames),
-                                                    LANDED_PAGES_SCHEMA)
-        batch.write.mode("append").parquet(landing_path)
-    return spark.read.schema(LANDED_PAGES_SCHEMA).parquet(landing_path)
+        folder = f"{landing_path}/round={number}"
+        respond(requests.repartition(n)).write.mode("append").parquet(folder)
+        asked = running.join(requests.select(*key).distinct(), key, "left_semi")
+        running = go_on(asked, spark.read.schema(LANDED_PAGES_SCHEMA).parquet(folder))
+        number += 1
+    landed = _landed_before(landing_path, crawls)
+    return spark.createDataFrame([], LANDED_PAGES_SCHEMA) if landed is None else landed.drop("round")
