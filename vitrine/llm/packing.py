@@ -30,22 +30,27 @@ LENGTH = 2048
 END_OF_DOCUMENT = 1
 #: The byte-level vocabulary's rule for cutting text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-CACHED_WORDS = 400_000
+CACHED_WORDS = 120_000
 
 
 class _WordIds(dict):
-    """Token ids (little-endian 32-bit) of a space-led word, remembered while there is room."""
+    """Token ids (little-endian 32-bit) of a space-led word, remembered while it is in use.
+
+    When the cache is full, its words become the older half: those met again move back.
+    """
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        self.older: dict[str, bytes] = {}
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.ids(" " + word)
+        ids = self.older.get(word) or self.ids(" " + word)
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids

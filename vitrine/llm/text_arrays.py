@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20  # texts hashed at a time; a single longer text is taken alone
+SLICE_BYTES = 1 << 18  # texts hashed at a time; a single longer text is taken alone
 BORDER = pa.scalar(b" \xff ", pa.large_binary())
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
