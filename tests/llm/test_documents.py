@@ -150,6 +150,14 @@ def test_benchmark_words(spark, docs, texts):
     assert len(empty) == len(texts) and not any(r["contaminated"] for r in empty)
 
 
+def test_half_a_window_at_the_start_of_a_text_is_no_hit(spark):
+    item = passage(8, 12)
+    docs = spark.createDataFrame([(1, " ".join(item.split()[:8])), (2, item)], "doc_id bigint, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id bigint, text string")
+    got = decontaminate.contaminated_words(docs, benchmark).collect()
+    assert {r["doc_id"]: r["n_hit"] for r in got} == {1: 0, 2: 12}
+
+
 def test_removed_passages(docs, texts):
     first: dict[tuple, int] = {}
     for doc in sorted(texts):

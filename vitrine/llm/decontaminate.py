@@ -49,9 +49,13 @@ def winnowed(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, grams[at]
 
 
-def _contexts(words: np.ndarray, at: np.ndarray) -> pa.Array:
-    """The words around each position: some before it, a window from it on."""
-    padded = np.concatenate((np.zeros(_BEFORE, np.uint64), words, np.zeros(WINDOW, np.uint64)))
+def _contexts(words: np.ndarray, at: np.ndarray, outside: int) -> pa.Array:
+    """The words around each position: some before it, a window from it on.
+
+    ``outside`` stands for missing words; documents and items use different
+    values, so the edges of two texts never count as a shared word.
+    """
+    padded = np.pad(words, (_BEFORE, WINDOW), constant_values=outside)
     taken = padded[at[:, None] + np.arange(_BEFORE + WINDOW)].view(np.int64)
     return listed(pa.array(taken.ravel()), np.full(len(at), _BEFORE + WINDOW))
 
@@ -68,7 +72,7 @@ def _item_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(at)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("item").slice(row, 1).take(pa.array(np.zeros(n, np.int64))),
-                 pa.array(np.full(n, size, np.int32)), pa.array(prints.view(np.int64)), _contexts(words, at)],
+                 pa.array(np.full(n, size, np.int32)), pa.array(prints.view(np.int64)), _contexts(words, at, outside=0)],
                 names=["item", "size", "print", "theirs"])
 
 
@@ -91,7 +95,7 @@ def _document_prints(marked: dict[int, np.ndarray]):
                 doc = np.searchsorted(first, at, side="right") - 1
                 hits = pa.StructArray.from_arrays(
                     [pa.array(sizes.astype(np.int32)), pa.array(prints.astype(np.uint64).view(np.int64)),
-                     pa.array((at - first[doc]).astype(np.int32)), _contexts(words, at)],
+                     pa.array((at - first[doc]).astype(np.int32)), _contexts(words, at, outside=1)],
                     names=["size", "print", "at", "ours"])
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc_id"), pa.array(np.diff(first) - 1),
