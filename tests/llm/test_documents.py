@@ -158,7 +158,8 @@ def test_half_a_window_at_the_start_of_a_text_is_no_hit(spark):
     assert {r["doc_id"]: r["n_hit"] for r in got} == {1: 0, 2: 12}
 
 
-def test_removed_passages(docs, texts):
+@pytest.mark.parametrize("shard_words", [400_000, 300, 1])  # with 1, every window is dealt out alone
+def test_removed_passages(docs, texts, shard_words):
     first: dict[tuple, int] = {}
     for doc in sorted(texts):
         own = split(texts[doc])
@@ -170,7 +171,7 @@ def test_removed_passages(docs, texts):
         gone = {k for i in range(len(own) - 49) if first[tuple(own[i:i + 50])] < doc for k in range(i, i + 50)}
         kept = " ".join(w for i, w in enumerate(own) if i not in gone)
         want[doc] = (len(own), len(gone), hashlib.sha256(kept.encode()).hexdigest())
-    got = repeated_passages.removed_passages(docs).collect()
+    got = repeated_passages.removed_passages(docs, shard_words).collect()
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_sha256"]) for r in got} == want
     assert any(n for _, n, _ in want.values())
 

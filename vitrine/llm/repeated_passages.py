@@ -6,7 +6,9 @@ anchors found in two documents matter; their distinct regions are dealt to
 shards by anchor, so equal windows always meet. Each shard builds a compressed
 FM-index of its regions and streams them through backward search, which tells
 for every window the earliest document that holds it. Copies of a region are
-taken together beforehand and share its answer.
+taken together beforehand and share its answer. An anchor with more regions than
+a shard can hold (a notice that countless documents carry, each in surroundings
+of its own) has its windows dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from vitrine.llm.fm_index import WINDOW, FmIndex
 from vitrine.llm.text_arrays import (
     byte_codes, gram_hashes, joined_bytes, listed, range_hashes, slices, sliding_min, word_bounds,
 )
-from vitrine.session import checkpointed
+from vitrine.session import broadcast_if_small, checkpointed
 
 ANCHOR = 8  # words whose hash names a window
 REGION_WINDOWS = 64  # a longer region (repetitive text) is cut
@@ -113,6 +115,37 @@ def _search_shard(shard: pa.Table) -> pa.Table:
                      "parts": listed(parts, np.bincount(of, minlength=len(shard)))})
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each window of the regions given, by its hash and its place in the region."""
+    for batch in batches:
+        data, starts = joined_bytes(batch.column("words"))
+        begin, end, first = word_bounds(data, starts, _IN_WORD)
+        count = np.diff(first) - WINDOW
+        region = np.repeat(np.arange(len(batch)), count)
+        low = np.arange(len(region)) - np.repeat(np.cumsum(count) - count, count)
+        at = first[region] + low
+        windows = range_hashes(range_hashes(_CODES[data], begin, end), at, at + WINDOW)
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(c).take(pa.array(region)) for c in ("anchor", "content", "doc_id")),
+             pa.array(low.astype(np.int32)), pa.array(windows.view(np.int64))],
+            names=["anchor", "content", "doc_id", "low", "window"])
+
+
+def _compare_windows(regions: DataFrame) -> DataFrame:
+    """What ``_search_shard`` finds, for regions of anchors that no shard could hold.
+
+    Equal windows are combined before they move. Most windows have one region;
+    only the others are looked up again.
+    """
+    windows = checkpointed(regions.mapInArrow(
+        _single_windows, "anchor bigint, content bigint, doc_id bigint, low int, window bigint"))
+    shared = checkpointed(windows.groupBy("anchor", "window").agg(
+        F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    part = F.struct("low", (F.col("low") + 1).alias("high"), F.coalesce("earliest", "doc_id").alias("earliest"))
+    return windows.join(broadcast_if_small(shared), ["anchor", "window"], "left").groupBy("anchor", "content").agg(
+        F.collect_list(part).alias("parts"))
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words in the given spans and digest the rest."""
     for batch in batches:
@@ -130,7 +163,7 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "n_removed", "kept_sha256"])
 
 
-def removed_passages(docs: DataFrame) -> DataFrame:
+def removed_passages(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """One row per document: how many words go because an earlier document has them.
 
     Words are what white space separates, unchanged. A word goes when it lies in
@@ -138,7 +171,7 @@ def removed_passages(docs: DataFrame) -> DataFrame:
     holds too; all comparisons are made on the texts as given. A null text has no
     words, a text under fifty words loses none, and rows without doc_id neither
     lose words nor cost others any. Repeated rows fare alike. Other columns are
-    ignored.
+    ignored. ``shard_words`` is about what one task indexes; it doesn't change results.
 
     Columns: doc_id, n_words, n_removed, kept_sha256 (of the kept words, joined by a space).
     """
@@ -153,15 +186,23 @@ def removed_passages(docs: DataFrame) -> DataFrame:
     spots = checkpointed(spots.join(checkpointed(repeated.select("anchor")), "anchor", "left_semi"))
     wanted = checkpointed(spots.groupBy("anchor", "content").agg(
         F.min(F.struct("doc_id", "text_key", "start", "size")).alias("first")).select("anchor", "content", "first.*"))
-    asked = wanted.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("anchor", "content", "start", "size")).alias("asked"))
-    regions = source.join(asked, ["doc_id", "text_key"]).mapInArrow(
-        _region_words, "anchor bigint, content bigint, doc_id bigint, words binary")
-    total = wanted.agg(F.sum(F.col("size") + WINDOW)).first()[0] or 0
-    shards = max(1, -(-total // SHARD_WORDS))
-    found = checkpointed(regions.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+    words = F.sum(F.col("size") + WINDOW)
+    crowded = checkpointed(wanted.groupBy("anchor").agg(words.alias("n")).where(F.col("n") > shard_words).select("anchor"))
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        asked = some.groupBy("doc_id", "text_key").agg(
+            F.collect_list(F.struct("anchor", "content", "start", "size")).alias("asked"))
+        return source.join(asked, ["doc_id", "text_key"]).mapInArrow(
+            _region_words, "anchor bigint, content bigint, doc_id bigint, words binary")
+
+    some = wanted.join(broadcast_if_small(crowded), "anchor", "left_anti")
+    shards = max(1, -(-(some.agg(words).first()[0] or 0) // shard_words))
+    found = checkpointed(texts_of(some).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
         _search_shard, "anchor bigint, content bigint, "
                        "parts array<struct<low:int, high:int, earliest:bigint>>"))
+    if not crowded.isEmpty():
+        rest = wanted.join(broadcast_if_small(crowded), "anchor", "left_semi")
+        found = found.union(checkpointed(_compare_windows(texts_of(rest))))
     spans = spots.join(found, ["anchor", "content"]).select(
         "doc_id", "text_key", "start", F.explode("parts").alias("p")).where("p.earliest < doc_id").groupBy(
         "doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct(
