@@ -163,6 +163,12 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "n_removed", "kept_sha256"])
 
 
+def _with_texts(source: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join ``rows`` with their documents' texts; texts that no row asks for stay where they are."""
+    key, rows = ["doc_id", "text_key"], checkpointed(rows)
+    return source.join(broadcast_if_small(rows.select(key)), key, "left_semi").join(rows, key)
+
+
 def removed_passages(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFrame:
     """One row per document: how many words go because an earlier document has them.
 
@@ -192,7 +198,7 @@ def removed_passages(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFra
     def texts_of(some: DataFrame) -> DataFrame:
         asked = some.groupBy("doc_id", "text_key").agg(
             F.collect_list(F.struct("anchor", "content", "start", "size")).alias("asked"))
-        return source.join(asked, ["doc_id", "text_key"]).mapInArrow(
+        return _with_texts(source, asked).mapInArrow(
             _region_words, "anchor bigint, content bigint, doc_id bigint, words binary")
 
     some = wanted.join(broadcast_if_small(crowded), "anchor", "left_anti")
@@ -208,7 +214,7 @@ def removed_passages(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFra
         "doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct(
             (F.col("start") + F.col("p.low")).alias("begin"),
             (F.col("start") + F.col("p.high") + (WINDOW - 1)).alias("end")))).alias("spans"))
-    cut = source.join(spans, ["doc_id", "text_key"]).mapInArrow(
+    cut = _with_texts(source, spans).mapInArrow(
         _without, "doc_id bigint, text_key bigint, n_removed bigint, kept_sha256 string").dropDuplicates(
         ["doc_id", "text_key"])
     return scanned.join(cut, ["doc_id", "text_key"], "left").select(
