@@ -5,9 +5,9 @@ and b the smallest mean distance to the members of another cluster; its value
 is (b - a) / max(a, b), and 0 in a one-member cluster or when a = b = 0.
 
 Exact: points are hashed into blocks of bounded size, every (anchor block,
-reference block) pair becomes one task that computes distance sums per
+reference block) pair is a tile, for which a task computes distance sums per
 reference cluster with NumPy, and the per-point sums are added up by a
-grouped aggregate. No task holds more than two blocks, and no pair of points
+grouped aggregate. A task holds a few tiles at a time, and no pair of points
 becomes a row. Work is quadratic in the number of points.
 
 Estimate: anchors are a seeded hash sample of the points and each cluster is
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+MAX_TASKS = 10_000  # larger tables give each task several tiles
 _TILE_SCHEMA = "id long, cluster int, ref_cluster int, dist_sum double, ref_count long"
 
 
@@ -81,7 +82,7 @@ def distance_sums(anchors: DataFrame, refs: DataFrame, block_size: int = 2048,
         F.col("clusters").alias("r_clusters"), F.col("xs").alias("r_xs"))
     # Replicate each block to every tile it takes part in, then pair blocks by tile key.
     a = a.withColumn("r_block", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))))
-    tiles = a.join(r, "r_block").repartition(a_blocks * r_blocks)
+    tiles = a.join(r, "r_block").repartition(min(a_blocks * r_blocks, MAX_TASKS))
     sums = tiles.mapInPandas(_tile_sums, _TILE_SCHEMA)
     return sums.groupBy("id", "cluster", "ref_cluster").agg(
         F.sum("dist_sum").alias("dist_sum"), F.sum("ref_count").alias("ref_count"))

@@ -141,13 +141,14 @@ class StreamingIngest:
             reduced = upsert.combine_reduced(old_reduced, reduced)
         reduced.write.parquet(f"{path}/reduced")
 
-        # Good pages not yet kept wait for their gap, unless their crawl has stopped for good.
+        # Good pages not yet kept wait for their gap, unless their crawl has stopped for good
+        # or is one that no run lists.
         kept = feeds.kept_pages(pages, stops)
-        final_stop = stops.where(F.col("stop_reason") != "missing").select(*CRAWL_KEY, "stop")
+        open_until = stops.select(*CRAWL_KEY, F.when(F.col("stop_reason") != "missing", F.col("stop")).alias("stop"))
         state_of = pages.select(*PAGE_KEY, "state")
         (candidates.join(kept, PAGE_KEY, "left_anti")
          .join(state_of.where(F.col("state") == feeds.GOOD), PAGE_KEY, "left_semi")
-         .join(final_stop, CRAWL_KEY, "left")
+         .join(open_until, CRAWL_KEY)
          .where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
          .select(*PAGE_KEY, "domain", "body")
          .write.parquet(f"{path}/pending"))
