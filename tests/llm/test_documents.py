@@ -213,6 +213,30 @@ def test_sources_are_mixed_in_proportion(spark):
         assert 0.15 < small < 0.35
 
 
+@pytest.mark.parametrize("weights", [None, {"a": 5.0, "b": 3.0, "c": 1.0}])
+def test_every_sequence_has_each_source_in_proportion(spark, weights):
+    """Documents longer than a sequence too; sources too rare for each sequence take turns."""
+    rows = [(i, passage(i, 900 if i % 10 == 0 else 40), "abc"[min(2, i % 4)]) for i in range(300)]
+    rows += [(1000 + i, "rare", f"r{i}") for i in range(20)] if weights is None else []
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    pieces = packing.packed_pieces(docs, packing.default_vocabulary(), length=512, weights=weights).collect()
+    source, tokens, mix = {r[0]: r[2] for r in rows}, {}, {}
+    for p in pieces:
+        name = source[p["doc_id"]]
+        tokens[name] = tokens.get(name, 0) + p["length"]
+        own = mix.setdefault(p["sequence_id"], {})
+        own[name] = own.get(name, 0) + p["length"]
+    assert sum(tokens.values()) == sum(d["doc_tokens"] for d in {p["doc_id"]: p for p in pieces}.values())
+    assert sorted(mix) == list(range(len(mix))) and all(sum(mix[i].values()) == 512 for i in range(len(mix) - 1))
+    goal, spent, checked = weights or tokens, dict.fromkeys(tokens, 0), 0
+    for i in range(len(mix)):
+        spent = {s: n + mix[i].get(s, 0) for s, n in spent.items()}
+        if all(spent[s] + 512 < tokens[s] for s in "abc"):  # none is about to run out
+            checked += 1
+            assert all(abs(mix[i][s] - 512 * goal[s] / sum(goal.values())) <= 2 for s in "abc"), (i, mix[i])
+    assert checked > 10
+
+
 def test_shards_hold_equal_bytes(spark, docs, texts):
     rows = [(i, "same text" if i % 3 else passage(i, 1 + i % 60), "en", "hot" if i % 2 else str(i)) for i in range(3000)]
     many = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")

@@ -1,12 +1,11 @@
 """Packing of tokenised documents into fixed-length training sequences by mixture.
 
-Each source is a queue of documents. Deficit round-robin serves the queues in
-rounds: a source earns its share of a sequence's tokens per round, saves what
-it can't spend, and sends a document in the first round that its savings cover
-it. That round is the document's end position in its queue divided by the
-earnings per round, so no loop runs over sequences: running totals over the
-queues carry every deficit across sequences and partitions. The documents,
-laid end to end in the order served, are cut every ``length`` tokens.
+Each source is a queue of tokens, its documents end to end. Every sequence takes
+each source's share from its queue, to within a token; documents are cut there.
+What a share lacks of a whole token is carried on to later sequences: a queue's
+running total after any number of sequences is a rounded product, so each
+document's pieces are placed on their own and no loop runs over sequences. When
+a source runs out, the others share its part.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from vitrine.llm.text_arrays import listed
 from vitrine.session import checkpointed, new_work_path
 
 LENGTH = 2048
+LEAST_TOKENS = 2  # of a sequence, for a source to have its own queue
 END_OF_DOCUMENT = 1
 #: The byte-level vocabulary's rule for cutting text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -97,33 +98,107 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
 
 
 def round_robin_order(length: int) -> list[Column]:
-    """The order in which deficit round-robin serves documents (see the module's text)."""
+    """The order in which deficit round-robin serves whole documents of sources that share a queue.
+
+    A source earns its share of a sequence per round, saves it, and sends a document
+    in the first round that its savings cover it.
+    """
     earned = F.col("share") * length
     return [F.ceil((F.col("queued") + F.col("n_tokens")) / earned), F.col("source"), F.col("queued")]
 
 
-def _cut(length: int):
-    """A function that cuts each document, placed at ``start``, where sequences end."""
+class Schedule:
+    """How many tokens each queue has given when a sequence starts.
+
+    Queues are in ascending order of weight. While none runs out, sequences follow
+    one rule: the tokens of the first queues together are a fixed-point number a
+    sequence, rounded down in total. Sequences in which a queue runs out have a
+    rule of their own, so the rules are at most a few per queue.
+    """
+
+    def __init__(self, totals: np.ndarray, weights: np.ndarray, length: int) -> None:
+        left = totals.astype(np.int64)
+        self.bits = 61 - (int(left.sum()) + 2 * length).bit_length()  # products stay below 2^63
+        one, at, first, taken, edges = 1 << self.bits, 0, [], [], []
+        while left.any():
+            open_ = np.flatnonzero(left)
+            share = weights[open_] / weights[open_].sum()
+            widths = np.zeros(len(left), np.int64)
+            widths[open_] = np.maximum((share * length * one).astype(np.int64), one)
+            widths[open_[-1]] += length * one - widths.sum()
+            n = int((((left[open_] - 1) << self.bits) // widths[open_]).min())
+            if n < 1 or widths.min() < 0:
+                widths, n = self._one_sequence(left, weights, length) << self.bits, 1
+            edge = np.concatenate(([0], np.cumsum(widths)))
+            first.append(at)
+            taken.append(totals - left)
+            edges.append(edge)
+            left = left - np.diff(n * edge >> self.bits)
+            at += n
+        self.sequences = at
+        self.first = np.array([*first, at], np.int64)
+        self.taken = np.array([*taken, totals], np.int64)
+        self.edges = np.array([*edges, np.zeros(len(totals) + 1)], np.int64)
+
+    @staticmethod
+    def _one_sequence(left: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+        """What each queue gives to one sequence if some have less than their share left."""
+        given = np.zeros(len(left), np.int64)
+        while short := min(length, int(left.sum())) - int(given.sum()):
+            upto = np.cumsum(np.where(given < left, weights, 0.0))
+            given = np.minimum(left, given + np.diff(np.floor(upto / upto[-1] * short).astype(np.int64), prepend=0))
+        return given
+
+    def given(self, queue: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+        """Tokens that the queue gives to all sequences before this one."""
+        rule = np.searchsorted(self.first, sequence, side="right") - 1
+        n = sequence - self.first[rule]
+        return self.taken[rule, queue] + (n * self.edges[rule, queue + 1] >> self.bits) - (
+            n * self.edges[rule, queue] >> self.bits)
+
+    def offset(self, queue: np.ndarray, sequence: np.ndarray) -> np.ndarray:
+        """Where the queue's tokens start in the sequence."""
+        rule = np.searchsorted(self.first, sequence, side="right") - 1
+        n, edge = sequence - self.first[rule], self.edges[rule, queue]
+        return ((n + 1) * edge >> self.bits) - (n * edge >> self.bits)
+
+    def sequence(self, queue: np.ndarray, token: np.ndarray) -> np.ndarray:
+        """The sequence that takes the queue's token of this number."""
+        low, high = np.zeros(len(token), np.int64), np.full(len(token), self.sequences)
+        while (high - low > 1).any():
+            middle = (low + high) // 2
+            reached = self.given(queue, middle) <= token
+            low, high = np.where(reached, middle, low), np.where(reached, high, middle)
+        return low
+
+
+def _cut(shared: Broadcast):
+    """A function that cuts each document, at ``place`` in its queue, into its sequences' pieces."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, schedule = shared.value
+        number = {name: i for i, name in enumerate(names)}
         for batch in batches:
             ids = batch.column("ids")
             values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            begin = batch.column("position").to_numpy()
-            size = np.diff(bounds)
-            pieces = (begin + size - 1) // length - begin // length + 1
+            begin, size = batch.column("place").to_numpy(), np.diff(bounds)
+            queue = np.array([number[name] for name in batch.column("queue").to_pylist()], np.int64)
+            first = schedule.sequence(queue, begin)
+            pieces = schedule.sequence(queue, begin + size - 1) - first + 1
             doc = np.repeat(np.arange(len(batch)), pieces)
-            nth = np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            sequence = begin[doc] // length + nth
-            low = np.maximum(sequence * length, begin[doc])
-            high = np.minimum((sequence + 1) * length, begin[doc] + size[doc])
+            sequence = first[doc] + np.arange(len(doc)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            given = schedule.given(queue[doc], sequence)
+            low = np.maximum(given, begin[doc])
+            high = np.minimum(schedule.given(queue[doc], sequence + 1), begin[doc] + size[doc])
+            offset = schedule.offset(queue[doc], sequence) + low - given
+            some = high > low
+            doc, sequence, low, high, offset = (x[some] for x in (doc, sequence, low, high, offset))
             start, end = low - begin[doc], high - begin[doc]
             data = memoryview(values).cast("B")
             sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in
                     zip((bounds[doc] + start).tolist(), (bounds[doc] + end).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(high - low),
-                 pa.array(sums, pa.int64()), pa.array(size[doc].astype(np.int64)), pa.array(sequence),
-                 pa.array(low - sequence * length)],
+                 pa.array(sums, pa.int64()), pa.array(size[doc].astype(np.int64)), pa.array(sequence), pa.array(offset)],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     return run
@@ -136,8 +211,10 @@ def packed_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH,
     ``weights`` are the sources' target proportions of tokens; unset, they are the
     corpus's own, so all sources last to the end. When weights are given, sources
     they don't name weigh 1, and once a source runs out the others share its part.
+    Sources with a share of less than ``LEAST_TOKENS`` can't be in every sequence:
+    they have one queue together, in which their whole documents take turns by weight.
     Every token lies in one piece, and only the last sequence may be short. A null
-    or empty text is its end token alone; a null source is a queue of its own.
+    or empty text is its end token alone; a null source counts as an empty name.
     An empty table gives no rows.
 
     Columns: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
@@ -153,13 +230,22 @@ def packed_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH,
     totals = laid.groupBy("source").agg(F.min("queued").alias("first"), F.sum("n_tokens").alias("total"))
     totals = checkpointed(totals.withColumn("weight", share))
     whole = totals.agg(F.sum("weight")).first()[0] or 1.0
+    totals = totals.withColumn("share", F.col("weight") / whole)
+    own = F.col("share") * length >= LEAST_TOKENS
+    queues = [tuple(r) for r in totals.where(own).select("weight", "source", "total").collect()]  # at most length / 2
     queued = laid.join(totals, "source").select(
-        "row", "source", "n_tokens", (F.col("queued") - F.col("first")).alias("queued"),
-        (F.col("weight") / whole).alias("share"))
-    served = running_total(queued, round_robin_order(length), "n_tokens", "position")
-    placed = tokens.select("row", "doc_id", "ids").join(served.select("row", "position"), "row")
-    return placed.select("doc_id", "ids", "position").mapInArrow(
-        _cut(length), "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+        "row", "source", "n_tokens", (F.col("queued") - F.col("first")).alias("queued"), "share")
+    placed = queued.where(own).select("row", F.col("source").alias("queue"), F.col("queued").alias("place"))
+    weight, total = totals.where(~own).agg(F.sum("weight"), F.sum("total")).first()
+    if total:
+        queues.append((weight, None, total))
+        turns = running_total(queued.where(~own), round_robin_order(length), "n_tokens", "place")
+        placed = placed.union(turns.select("row", F.lit(None).cast("string"), "place"))
+    queues.sort(key=lambda q: (q[0], q[1] or ""))
+    schedule = Schedule(np.array([q[2] for q in queues], np.int64), np.array([q[0] for q in queues], float), length)
+    shared = spark.sparkContext.broadcast(([q[1] for q in queues], schedule))
+    return tokens.select("row", "doc_id", "ids").join(placed, "row").select("doc_id", "ids", "queue", "place").mapInArrow(
+        _cut(shared), "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
                       "sequence_id bigint, offset bigint")
 
 
