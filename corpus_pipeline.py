@@ -1,14 +1,17 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes what the one before kept, as a stored table, and drops whole
-documents; the last one packs the rest.
+documents; the last one packs the rest. Every row is a document of its own, also
+if its doc_id is missing or another row has it too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitrine.llm import decontaminate, exact_dedup, language, near_dedup, packing
 from vitrine.llm.samples import held_out
@@ -16,10 +19,42 @@ from vitrine.session import broadcast_if_small, checkpointed, new_work_path
 from vitrine.sources.tables import stage_table, table_path
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the given doc_ids; their texts are shuffled only if those are very many."""
-    ids = checkpointed(dropped.select("doc_id").distinct())
-    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(docs.columns)
+FILE_ROWS = 1 << 36  # more than a file can hold
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, a number that a stored row keeps however often it is read.
+
+    Rows that don't come straight from files are stored first.
+    """
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index")]
+    try:
+        placed = docs.select("*", *place)
+    except AnalysisException:
+        placed = stage_table(docs, new_work_path(docs.sparkSession, "rows")).select("*", *place)
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number bigint, _file string")
+    return placed.join(F.broadcast(numbers), "_file").select(
+        *docs.columns, (F.col("_number") * FILE_ROWS + F.col("_index")).alias("row_key"))
+
+
+def _texts(keyed: DataFrame) -> DataFrame:
+    """The texts under their row keys, for operators that tell documents apart by doc_id."""
+    return keyed.select(F.col("row_key").alias("doc_id"), "text")
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows less the given row keys; texts are shuffled only if those are very many."""
+    return keyed.join(broadcast_if_small(checkpointed(dropped)), "row_key", "left_anti").drop("row_key")
+
+
+def _first_of_each(keyed: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """Keep one row of each group (row_key, group): the first by ``order``, then by doc_id, then as stored."""
+    doc_id = F.col("doc_id").cast("bigint")
+    rank = F.struct(*order, doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "row_key")
+    members = checkpointed(keyed.select("row_key", rank.alias("rank")).join(groups, "row_key"))
+    first = members.groupBy("group").agg(F.min("rank").alias("first")).select("first.row_key")
+    return _without(keyed, members.select("row_key").join(first, "row_key", "left_anti"))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,19 +63,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """Keep one document of each group of equal texts: the longest, then the one with the smallest doc_id."""
+    keyed = _keyed(docs)
+    copies = exact_dedup.exact_duplicates(_texts(keyed)).where("group_size > 1")
+    return _first_of_each(keyed, copies.select(F.col("doc_id").alias("row_key"), F.col("keep_id").alias("group")),
+                          (-F.coalesce(F.length("text"), F.lit(0))).alias("longest"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _without(docs, near_dedup.near_duplicates(docs).where("doc_id <> component_id"))
+    """Keep the document with the smallest doc_id of each group of near-duplicates."""
+    keyed = _keyed(docs)
+    groups = near_dedup.near_duplicates(_texts(keyed))
+    return _first_of_each(keyed, groups.select(F.col("doc_id").alias("row_key"), F.col("component_id").alias("group")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
+    keyed = _keyed(docs)
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return _without(docs, decontaminate.contaminated_words(docs, benchmark).where("contaminated"))
+    leaks = decontaminate.contaminated_words(_texts(keyed), benchmark).where("contaminated")
+    return _without(keyed, leaks.select(F.col("doc_id").alias("row_key")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
