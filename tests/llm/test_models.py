@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import spark
@@ -35,6 +37,14 @@ def test_languages_of_held_out_texts(docs):
     assert all(0 <= r["score"] <= 1 for r in rows.values())
 
 
+def test_landmarks_are_as_long_as_other_texts(docs):
+    known = docs.where("doc_id >= 0")
+    grams = [(language.presence(pa.array([r["text"]])) > 0).sum() for r in known.collect()]
+    landmarks = (language.train(known).landmarks > 0).sum(axis=1)
+    assert len(landmarks) == 3 * language.LANDMARKS
+    assert abs(landmarks.mean() / np.mean(grams) - 1) < 0.1
+
+
 def test_unidentified_rows_go_and_others_stay_unchanged(docs):
     kept = language.keep_identified(docs, language.train(docs))
     assert kept.schema == docs.schema

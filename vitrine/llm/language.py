@@ -71,19 +71,20 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
             for a, b in _batches(batch.column("text")):
                 bits = np.packbits(presence(batch.column("text").slice(a, b - a)) > 0, axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("lang").slice(a, b - a), pa.array([x.tobytes() for x in bits], pa.binary())],
-                    names=["lang", "bits"])
+                    [batch.column("lang").slice(a, b - a), batch.column("draw").slice(a, b - a),
+                     pa.array([x.tobytes() for x in bits], pa.binary())], names=["lang", "draw", "bits"])
 
     known = docs.where(F.col("lang").isNotNull() & (F.length("text") > 0))
-    rows = per_class(known.select("doc_id", "lang", "text"), "lang", sample).select("lang", "text").mapInArrow(
-        features, "lang string, bits binary").collect()  # bounded by the sample, 2 kB a text
-    rows = sorted((r["lang"], bytes(r["bits"])) for r in rows)
-    languages = sorted({lang for lang, _ in rows})
+    draw = F.xxhash64("doc_id", "text").alias("draw")  # the order of landmarks, whatever a text's length
+    rows = per_class(known.select("doc_id", "lang", "text"), "lang", sample).select("lang", draw, "text").mapInArrow(
+        features, "lang string, draw bigint, bits binary").collect()  # bounded by the sample, 2 kB a text
+    rows = sorted((r["lang"], r["draw"], bytes(r["bits"])) for r in rows)
+    languages = sorted({lang for lang, _, _ in rows})
     if not rows:
         return LanguageModel([], np.zeros((1, GRAMS), np.float32), np.zeros((1, 0), np.float32))
-    texts = np.unpackbits(np.array([np.frombuffer(b, np.uint8) for _, b in rows]), axis=1).astype(np.float32)
+    texts = np.unpackbits(np.array([np.frombuffer(b, np.uint8) for *_, b in rows]), axis=1).astype(np.float32)
     texts /= np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
-    label = np.array([languages.index(lang) for lang, _ in rows])
+    label = np.array([languages.index(lang) for lang, *_ in rows])
     chosen = np.concatenate([np.flatnonzero(label == i)[:LANDMARKS] for i in range(len(languages))])
     landmarks = texts[chosen]
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
