@@ -101,6 +101,14 @@ def test_page_texts(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+@pytest.mark.parametrize("odd", [
+    '<svg class="icon" />', "<div><button>Share</div>", "<form><select><option>a<option>b</form>", "<div><svg><path d='M0'></div>",
+    "<svg><title/><g><text>no</text></g></svg>", "<button><div>no</div><script>'</button>'</script></button>"])
+def test_text_after_odd_hidden_elements_stays(odd):
+    page = main_text.parse(f"<article><p>One.</p>{odd}<p>Two.</p></article><p>Three.</p>")
+    assert [text for _, text in page.blocks] == ["One.", "Two.", "Three."]
+
+
 def test_marginals_equal_enumeration():
     """Message passing gives the marginals that summing over all labellings gives."""
     from itertools import product

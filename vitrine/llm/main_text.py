@@ -27,8 +27,9 @@ _MARKUP = re.compile(
     r"|</?[a-zA-Z][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.DOTALL)
 _NAMES = re.compile(r"(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-#: Elements whose content is never page text.
-UNSEEN = {"script", "style", "noscript", "template", "title", "textarea", "iframe", "svg", "select", "button"}
+#: Elements whose content is never page text: plain text up to their closing tag, or markup like any other.
+RAW = {"script", "style", "noscript", "title", "textarea", "iframe"}
+HIDDEN = {"template", "svg", "select", "button"}
 #: Elements that run inside a line of text.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
              "span strike strong sub sup time tt u var wbr br img input picture source audio video".split())
@@ -58,10 +59,12 @@ class Page:
 def parse(html: str) -> Page:
     """Read a page leniently: unclosed elements end where the next block or their parent does."""
     page, pieces = Page(), []
-    stack: list[tuple[str, int]] = [("body", 0)]
+    stack: list[tuple[str, int]] = [("body", 0)]  # what is hidden has no element, but -1
     links = 0
 
     def end_block() -> None:
+        while stack[-1][1] < 0:
+            stack.pop()
         if pieces:
             text = " ".join(unescape("".join(pieces)).split())
             if text:
@@ -70,6 +73,8 @@ def parse(html: str) -> Page:
             pieces.clear()
 
     def add(text: str) -> None:
+        if stack[-1][1] < 0:
+            return
         pieces.append(text)
         if links:
             page.elements[stack[-1][1]].linked += len(text)
@@ -81,27 +86,36 @@ def parse(html: str) -> Page:
         at = match.end()
         if not match[2]:
             continue
-        tag = match[2].lower()
+        tag, hidden, empty = match[2].lower(), stack[-1][1] < 0, match[3].endswith("/")
         if tag in ("html", "head", "body"):  # there is one body, whether or not the page says so
             page.elements[0].names += match[3] if tag == "body" else ""
             continue
         if tag in INLINE:
+            if hidden:
+                continue
             if tag == "a":
                 links = 0 if match[1] else 1
             elif tag == "br":
                 pieces.append(" ")
             continue
         if match[1]:
-            if any(name == tag for name, _ in stack[1:]):
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+            if depth and stack[depth][1] >= 0:  # also ends what is hidden and still open in it
                 end_block()
-                while stack.pop()[0] != tag:
-                    pass
-            links = 0
+                hidden = False
+            if depth:
+                del stack[depth:]
+            if not hidden:
+                links = 0
             continue
-        if tag in UNSEEN:
+        if tag in RAW and not (hidden and empty):
             close = re.compile(f"</{re.escape(tag)}(?=[\\s>/])[^>]*>?", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)
             continue
+        if hidden or tag in HIDDEN:
+            if not empty and tag not in VOID:
+                stack.append((tag, -1))
+            continue
         end_block()
         links = 0
         ends, stops = _ENDS.get(tag, ({"p"}, {"td", "th", "li", "table", "button"}))
