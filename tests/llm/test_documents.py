@@ -17,6 +17,7 @@ from tests.conftest import spark
 from vitrine.llm import (
     decontaminate, exact_dedup, near_dedup, packing, personal_data, repeated_passages, shards,
 )
+from vitrine.llm.fm_index import FmIndex
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, row string, shard int, ids string"
 
@@ -176,6 +177,16 @@ def test_removed_passages(docs, texts, shard_words):
     assert any(n for _, n, _ in want.values())
 
 
+def test_suffix_order_with_millions_of_ranks():
+    import numpy as np
+
+    ranks = np.random.default_rng(3).integers(0, 4_000_000, 2000)
+    ranks[::2] = 3_999_999
+    padded = [*ranks.tolist(), 0, 0]
+    want = sorted(range(2000), key=lambda i: padded[i:i + 3])
+    assert np.argsort(FmIndex._combined(ranks, (0, 1, 2)), kind="stable").tolist() == want
+
+
 def test_packed_tokens_come_back(docs, texts):
     from tokenizers import Tokenizer
 

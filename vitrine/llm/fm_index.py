@@ -49,10 +49,14 @@ class FmIndex:
     @staticmethod
     def _combined(ranks: np.ndarray, offsets: tuple[int, ...]) -> np.ndarray:
         """One number that orders positions by the ranks at several offsets from them."""
-        base, out = int(ranks.max(initial=0)) + 1, np.zeros(len(ranks), np.int64)
+        base, out, bound = int(ranks.max(initial=0)) + 1, np.zeros(len(ranks), np.int64), 1
         for offset in offsets:
+            if bound * base >= 1 << 63:  # ranks of what is combined so far are smaller
+                out = np.unique(out, return_inverse=True)[1]
+                bound = int(out.max(initial=0)) + 1
             out *= base
             out[:len(ranks) - offset] += ranks[offset:]
+            bound *= base
         return out
 
     def _bounds(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
