@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import (
-    decontaminate, exact_dedup, language, main_text, near_dedup, packing, personal_data, quality, repeated_passages, shards,
+    decontaminate, exact_dedup, language, main_text, near_dedup, packing, personal_data, quality, repeated_passages,
+    secret_scan, shards,
 )
 from vitrine.sources.tables import table_path
 
@@ -72,3 +73,17 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     placed = shards.kd_shards(_table(spark, tables_dir, "documents"), n_shards=SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passwords, access keys and other credentials in every document."""
+    found = secret_scan.find_secrets(_table(spark, tables_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter(base, lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+              for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
