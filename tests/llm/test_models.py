@@ -109,18 +109,41 @@ def test_text_after_odd_hidden_elements_stays(odd):
     assert [text for _, text in page.blocks] == ["One.", "Two.", "Three."]
 
 
+WORDS = " ".join(f"word{i}" for i in range(20)) + " end."
+STORY = f"<p>{WORDS}</p>" * 8
+COMMENT, ADVERT = "<div class='comment'><p>So true, I agree.</p></div>", "<div class='ad'>Buy two, pay one.</div>"
+MENU = "<nav><ul><li><a href='/'>Home</a></li><li><a href='/n'>News</a></li></ul></nav>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<article>{STORY}{COMMENT * 5}</article>", f"<article>{COMMENT * 150}{STORY}{COMMENT * 150}</article>",
+    f"<body>{STORY}{ADVERT * 2}</body>", f"{MENU}<div>{STORY}</div>", f"<div>{STORY}</div><footer>Since 1990.</footer>",
+    f"<div><div>{STORY}</div></div>", f"<div class=content-wrapper><section>{STORY}</section><div class=sidebar><p>See also.</p></div></div>",
+    f"<div><a href='/'>Home</a> <a href='/n'>News</a></div><div>{STORY}</div>{ADVERT}",
+    f"<table><tr><td>{STORY}</td><td class=sidebar><a href='/'>Home</a></td></tr></table>",
+    f"<main>{STORY}</main><section id=comments><ul>{'<li><div><p>So true.</p></div></li>' * 40}</ul></section>"])
+def test_article_in_any_layout(page):
+    model = main_text.train(labelled_pages())
+    assert main_text.main_text(page, model) == "\n\n".join([WORDS] * 8)
+
+
+def test_page_without_article():
+    assert main_text.main_text(f"{MENU}{ADVERT}<footer><p>Since 1990.</p></footer>", main_text.train(labelled_pages())) == ""
+
+
 def test_marginals_equal_enumeration():
     """Message passing gives the marginals that summing over all labellings gives."""
     from itertools import product
-    from math import exp, prod
+    from math import prod
 
     model = main_text.train(labelled_pages())
     elements = main_text.parse("<nav><p>a</p></nav><article><h1>b</h1><div class=ad><p>c</p></div></article>").elements
-    odds = [model.body] + [exp(sum(map(model.evidence_of, main_text.observations(e)))) for e in elements[1:]]
+    fits = list(map(model.likelihoods, elements))
+    fits[0] = [a * b for a, b in zip(fits[0], model.body)]
     total, main = 0.0, [0.0] * len(elements)
-    for labels in product((0, 1), repeat=len(elements)):
-        weight = prod(o for o, y in zip(odds, labels) if y) * prod(
+    for labels in product(main_text.LABELS, repeat=len(elements)):
+        weight = prod(fit[y] for fit, y in zip(fits, labels)) * prod(
             model.child[labels[e.parent]][y] for e, y in zip(elements[1:], labels[1:]))
         total += weight
-        main = [m + weight * y for m, y in zip(main, labels)]
+        main = [m + weight * (y in (main_text.MAIN, main_text.IN_MAIN)) for m, y in zip(main, labels)]
     assert model.marginals(elements) == pytest.approx([m / total for m in main])

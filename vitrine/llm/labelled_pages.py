@@ -18,7 +18,10 @@ ARTICLE_ROOTS = [
     '<main data-main>', '<div class="article-body" data-main>', '<div id="content" data-main>', '<div id="main" data-main>',
     '<div class="post-content" data-main>', '<section class="story text" data-main>', '<div class="entry" data-main>',
     '<div role="article" data-main>', '<div itemprop="articleBody" class="body" data-main>',
+    '<div data-main>', '<section data-main>', '<div data-main>', '<div class="column" data-main>',
 ]
+#: What the article's element hangs in.
+WRAPPERS = ['<div class="wrapper">', "<div>", '<div class="content wrapper">', '<div id="page">', "<section>"]
 
 #: Elements and class names of what stands around or inside an article without belonging to it.
 OTHER_TAGS = ["nav", "header", "footer", "aside", "form"]
@@ -48,7 +51,7 @@ def _other(seed: int) -> str:
 
 def labelled_pages() -> list[str]:
     """A page for each name, with every kind of article and of surroundings in turn; some bare pages."""
-    roots, tags, pages = cycle(ARTICLE_ROOTS), cycle(OTHER_TAGS), []
+    roots, wrappers, tags, pages = cycle(ARTICLE_ROOTS), cycle(WRAPPERS), cycle(OTHER_TAGS), []
     for i, name in enumerate(OTHER_NAMES):
         tag, inner, inner_tag = next(tags), OTHER_NAMES[(i * 7 + 3) % len(OTHER_NAMES)], OTHER_TAGS[2 + i % 3]
         text = _paragraphs(2 + i % 4, i) + f"<h{2 + i % 3}>{next(_SHORT)}</h{2 + i % 3}>" + _paragraphs(2, i + 1)
@@ -57,13 +60,15 @@ def labelled_pages() -> list[str]:
         title = "<h1>Harbour plans agreed</h1>"
         title = f"<header>{title}</header>" if i % 8 == 5 else title
         kind, opening = "id" if i % 4 == 1 else "class", next(roots)
-        closing = f"</{opening[1:].split()[0].rstrip('>')}>"
+        wrapper = next(wrappers)
+        closing, wrapped = (f"</{x[1:].split()[0].rstrip('>')}>" for x in (opening, wrapper))
         pages.append(
             f"<body><{tag}>{_links(5) if i % 2 else _other(i)}</{tag}><div {kind}=\"{name}\">{_other(i + 1)}</div>"
-            f'<div class="wrapper">{opening}{title}{text}<div {kind}="{inner}" data-other>{_other(i + 2)}</div>'
+            f'{wrapper}{opening}{title}{text}<div {kind}="{inner}" data-other>{_other(i + 2)}</div>'
             f"<{inner_tag} data-other>{_other(i + 3)}</{inner_tag}>"
-            f'<div {kind}="{OTHER_NAMES[i * 11 % len(OTHER_NAMES)]}" data-other>{_other(i + 7)}</div>{closing}</div>'
+            f'<div {kind}="{OTHER_NAMES[i * 11 % len(OTHER_NAMES)]}" data-other>{_other(i + 7)}</div>{closing}{wrapped}'
             f'<section class="{name}"><div class="{name}-item">{_other(i + 4)}</div><div>{_other(i + 6)}</div></section>'
             f"<footer><p>&copy; Harbour News</p></footer></body>")
         pages.append(f"<body data-main>{title if i % 3 else ''}{text if i % 2 else _paragraphs(1 + i % 3, i)}</body>")
+    pages += [f"<body data-main>{text}</body>" for text in (next(_SHORT), _LONG[:100], _LONG * 3)]  # no elements at all
     return pages

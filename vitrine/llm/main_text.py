@@ -1,8 +1,11 @@
 """Main-text extraction with a tree-structured graphical model over the DOM.
 
-Every block element is a variable: part of the article or not. Potentials tie
-each element to its parent, and to what is seen of it: its tag, the words of its
-class, id and role, the length of its own text and the share of links in it.
+Every block element is a variable: a frame around the article and other things, the
+article, an extra piece such as a menu or a comment, or something inside one of
+these two. Potentials tie each element to its parent, and to what is seen of it: its
+tag, the words of its class, id and role, the length of its own text and the share
+of links in it. Extra pieces may hang anywhere, so any number of them says nothing
+against the text beside them.
 Sum-product messages run from the leaves to the root and back, which gives each
 element's exact marginal. All potentials are counts from labelled pages.
 """
@@ -15,6 +18,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from operator import mul
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,6 +26,11 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.labelled_pages import labelled_pages
 
+LABELS = FRAME, MAIN, EXTRA, IN_MAIN, IN_EXTRA = range(5)
+INSIDE = {IN_MAIN: IN_MAIN, IN_EXTRA: IN_MAIN}  # labels that share their counts
+UNSEEN = 5e-4  # share of an observation that no element of a label has
+RARE = 1e-4  # odds of neighbours that no labelled page has
+
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-zA-Z][^>]*+(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.DOTALL)
@@ -134,27 +143,31 @@ def parse(html: str) -> Page:
 
 
 def observations(element: Element) -> list[str]:
-    """What the model sees of an element."""
+    """What the model sees of an element: its tag and text, and the words that name it."""
     seen = [f"<{element.tag}>"]
     if element.chars:
         seen[0] += f" text {min(2, element.chars // 80)}, links {min(2, 3 * element.linked // element.chars)}"
-    if element.names:
-        for groups in _NAMES.findall(element.names):
-            seen += {word.lower() for word in _NAME_WORD.findall("".join(groups))}
-    return seen
+    words = {word.lower() for groups in _NAMES.findall(element.names) for word in _NAME_WORD.findall("".join(groups))}
+    return seen + sorted(words or {f"<{element.tag}> without name"})
 
 
 @dataclass
 class PageModel:
-    """Evidence of each observation (log odds), and the odds of a label given the parent's."""
+    """Log likelihoods of each observation by label, and the odds of a label given the parent's."""
 
-    body: float  # odds of the whole body being the article
-    evidence: dict[str, float]
+    body: list[float]  # odds of the body's label
+    evidence: dict[str, list[float]]
     child: list[list[float]]  # child[parent's label][own label]
 
-    def evidence_of(self, seen: str) -> float:
-        """Log odds of an observation; of its tag alone if it never came up with such a text."""
-        return self.evidence.get(seen, self.evidence.get(seen.split(" ", 1)[0], 0.0))
+    def likelihoods(self, element: Element) -> list[float]:
+        """How well each label explains the element, 1 for the best one."""
+        total = [0.0] * len(LABELS)
+        for seen in observations(element):  # a tag alone stands in for one that never came up with such a text
+            logs = self.evidence.get(seen) or self.evidence.get(seen.split(" ", 1)[0])
+            if logs:
+                total = [t + x for t, x in zip(total, logs)]
+        best = max(total)
+        return [math.exp(max(-60.0, t - best)) for t in total]
 
     def marginals(self, elements: list[Element]) -> list[float]:
         """The probability of each element to belong to the article.
@@ -162,45 +175,72 @@ class PageModel:
         Children follow their parents in ``elements``, so one backward sweep
         sends all upward messages and one forward sweep all downward ones.
         """
-        n, ((c00, c01), (c10, c11)) = len(elements), self.child
-        other, main = [1.0] * n, [1.0] * n  # own evidence times the children's messages
-        up0, up1 = [1.0] * n, [1.0] * n
-        for i in range(n - 1, 0, -1):
-            odds = math.exp(max(-30.0, min(30.0, sum(self.evidence_of(x) for x in observations(elements[i])))))
-            b0, b1 = other[i], main[i] * odds
-            total = b0 + b1
-            other[i], main[i] = b0, b1 = b0 / total, b1 / total
-            up0[i], up1[i] = m0, m1 = c00 * b0 + c01 * b1, c10 * b0 + c11 * b1
-            parent = elements[i].parent
-            p0, p1 = other[parent] * m0, main[parent] * m1
-            other[parent], main[parent] = p0 / (p0 + p1), p1 / (p0 + p1)
-        main[0] *= self.body
-        for i in range(1, n):
-            parent = elements[i].parent
-            p0, p1 = other[parent] / up0[i], main[parent] / up1[i]  # the parent's belief without this child
-            b0, b1 = other[i] * (c00 * p0 + c10 * p1), main[i] * (c01 * p0 + c11 * p1)
-            other[i], main[i] = b0 / (b0 + b1), b1 / (b0 + b1)
-        return main
+        belief = [self.likelihoods(element) for element in elements]
+        belief[0] = list(map(mul, belief[0], self.body))
+        up, into = [[1.0] * len(LABELS)] * len(elements), list(zip(*self.child))
+        for i in range(len(elements) - 1, 0, -1):
+            own, parent = belief[i], elements[i].parent
+            up[i] = message = [sum(map(mul, row, own)) for row in self.child]
+            belief[parent] = _normalised(map(mul, belief[parent], message))
+        belief[0] = _normalised(belief[0])
+        for i in range(1, len(elements)):
+            without = [b / m for b, m in zip(belief[elements[i].parent], up[i])]  # the parent's belief but for this child
+            belief[i] = _normalised([b * sum(map(mul, column, without)) for b, column in zip(belief[i], into)])
+        return [b[MAIN] + b[IN_MAIN] for b in belief]
+
+
+def _normalised(values: Iterable[float]) -> list[float]:
+    values = list(values)
+    total = sum(values)
+    return [v / total for v in values]
+
+
+def labels_of(elements: list[Element]) -> list[int]:
+    """The true labels of a page whose elements carry ``data-main`` and ``data-other`` (see ``labelled_pages``)."""
+    holds_main = ["data-main" in e.names for e in elements]
+    for i in range(len(elements) - 1, 0, -1):
+        holds_main[elements[i].parent] |= holds_main[i]
+    found: list[int] = []
+    for element, holds in zip(elements, holds_main):
+        parent = found[element.parent] if found else FRAME
+        if parent == FRAME:
+            found.append(MAIN if "data-main" in element.names else FRAME if holds else EXTRA)
+        elif parent in (MAIN, IN_MAIN):
+            found.append(EXTRA if "data-other" in element.names else IN_MAIN)
+        else:
+            found.append(EXTRA if _NAMES.search(element.names) else IN_EXTRA)
+    return found
 
 
 def train(pages: Iterable[str]) -> PageModel:
-    """Count potentials over pages whose article carries ``data-main`` (see ``labelled_pages``)."""
-    seen: dict[int, Counter] = defaultdict(Counter)
-    pairs, labels, bodies = Counter(), Counter(), Counter()
+    """Count potentials over labelled pages.
+
+    The insides of articles and of extra pieces share their counts, so that what a
+    piece is depends on its outermost element and not on how much stands in it.
+    """
+    seen: dict[str, Counter] = defaultdict(Counter)
+    labels, bodies = Counter(), Counter()
     for html in pages:
         elements = parse(html).elements
-        label = [1 if "data-main" in elements[0].names else 0]
-        bodies[label[0]] += 1
-        for element in elements[1:]:
-            own = 1 if "data-main" in element.names else 0 if "data-other" in element.names else label[element.parent]
-            label.append(own)
+        found = labels_of(elements)
+        bodies[found[0]] += 1
+        for element, own in zip(elements, found):
+            own = INSIDE.get(own, own)
             labels[own] += 1
-            pairs[label[element.parent], own] += 1
-            seen[own].update({*observations(element), f"<{element.tag}>"})
-    evidence = {x: math.log((seen[1][x] + 0.5) / (labels[1] + 1)) - math.log((seen[0][x] + 0.5) / (labels[0] + 1))
-                for x in seen[0] | seen[1]}
-    child = [[(pairs[p, c] + 1) / (pairs[p, 0] + pairs[p, 1] + 2) for c in (0, 1)] for p in (0, 1)]
-    return PageModel((bodies[1] + 1) / (bodies[0] + 1), evidence, child)
+            for observation in {*observations(element), f"<{element.tag}>"}:
+                seen[observation][own] += 1
+    alike = [INSIDE.get(y, y) for y in LABELS]
+    evidence = {x: [math.log(counts[y] / max(1, labels[y]) + UNSEEN) for y in alike] for x, counts in seen.items()}
+    extra = labels[EXTRA] / labels.total()
+    child = [[0.0] * len(LABELS) for _ in LABELS]
+    for parent, row in enumerate(child):
+        row[EXTRA] = extra
+        if parent == FRAME:
+            row[FRAME] = row[MAIN] = (1 - extra) / 2
+        else:
+            row[IN_MAIN if parent in (MAIN, IN_MAIN) else IN_EXTRA] = 1 - extra
+    child = [_normalised(x + RARE for x in row) for row in child]
+    return PageModel(_normalised(bodies[y] + RARE for y in LABELS), evidence, child)
 
 
 def main_text(html: str | None, model: PageModel) -> str:
@@ -216,7 +256,8 @@ def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataF
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments are left out; character references are decoded and white space in a
     block becomes one space. A null or empty page, or one without an article,
-    has an empty text. Rows are independent; other columns are ignored.
+    has an empty text. Rows are independent, repeated ones too; other columns are ignored.
+    An empty table gives no rows.
 
     Columns: page_id, url, text, n_chars (code points).
     """
