@@ -33,7 +33,7 @@ TEXTS = [
     None, "", " \t\n", "one", "One  two\nthree", "Onetwo three", "é ü ß", "x" * 30_000, "la " * 3_000,
     passage(2, 300), passage(2, 300), passage(2, 299) + " changed", passage(3, 40) + " " + SHARED + " " + passage(4, 30),
     SHARED, passage(5, 10) + "\n" + SHARED.replace(" ", "  "), passage(6, 49), passage(6, 49), passage(6, 50), passage(6, 50),
-    passage(7, 60) + " " + passage(8, 12) + " " + passage(9, 9),
+    passage(7, 60) + " " + passage(8, 12) + " " + passage(9, 9), "one <|endoftext|> two<|endoftext|><|endoftext", "<|endoftext|>",
 ]
 
 

@@ -31,6 +31,8 @@ LEAST_TOKENS = 2  # of a sequence, for a source to have its own queue
 END_OF_DOCUMENT = 1
 #: The byte-level vocabulary's rule for cutting text before merging.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: The vocabulary's only special token: in a text, its string stands for this one id.
+SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 CACHED_WORDS = 120_000
 
 
@@ -60,7 +62,13 @@ class _WordIds(dict):
         return np.array(self.encode(text), "<u4").tobytes()
 
     def text_ids(self, text: str) -> bytes:
-        """Ids of a whole text. A space before a visible character always starts a new
+        """Ids of a whole text; what lies between special tokens is encoded on its own."""
+        if SPECIAL not in text:
+            return self.plain_ids(text)
+        return np.array([SPECIAL_ID], "<u4").tobytes().join(map(self.plain_ids, text.split(SPECIAL)))
+
+    def plain_ids(self, text: str) -> bytes:
+        """Ids of a text without special tokens. A space before a visible character always starts a new
         piece of the split pattern, so words between single spaces are encoded alone."""
         first, *rest = text.split(" ")
         if not all(rest) or any(w[0].isspace() for w in rest):
@@ -75,7 +83,7 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     """row, doc_id, source, ids and n_tokens of every document, its end token included.
 
     ``vocabulary`` is the path of a byte-level BPE rank file that every machine
-    holds. Strings that look like special tokens are ordinary text.
+    holds. The string of its special token becomes that token, as its tokenizer does it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary not in _ENCODERS:
