@@ -115,7 +115,7 @@ def test_silhouette_tiles_match_brute_force(spark):
     rng = random.Random(5)
     rows = [(i, rng.randrange(3), [rng.random(), float(rng.randrange(2)), rng.random()])
             for i in range(700)]
-    got = silhouette_score(points(spark, rows), block_size=128).first()[0]
+    got = silhouette_score(points(spark, rows), block_points=128).first()[0]
     assert math.isclose(got, brute_silhouette(rows), abs_tol=1e-9)
 
 

@@ -59,23 +59,26 @@ def mae(rows: DataFrame) -> DataFrame:
                     .alias("mean_absolute_error"))
 
 
-def r2(rows: DataFrame) -> DataFrame:
-    """Coefficient of determination of predicted_score for score.
+def hold_out_errors(rows: DataFrame) -> DataFrame:
+    """``mse`` and ``r2_score`` in one pass, so that predictions are made once.
 
-    NULL below two rows; for a constant score, 1 when every prediction is
-    exact and 0 otherwise.
+    r2 is NULL below two rows; for a constant score, it is 1 when every prediction
+    is exact and 0 otherwise.
     """
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.pow(F.col("score") - F.col("predicted_score"), 2)).alias("ss_res"),
-        (F.var_pop("score") * F.count(F.lit(1))).alias("ss_tot"),
-    )
+    squares = F.pow(F.col("score") - F.col("predicted_score"), 2)
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.avg(squares).alias("mse"), F.sum(squares).alias("ss_res"),
+                     (F.var_pop("score") * F.count(F.lit(1))).alias("ss_tot"))
     value = (
         F.when(F.col("n") < 2, F.lit(None).cast("double"))
         .when(F.col("ss_tot") == 0, F.when(F.col("ss_res") == 0, F.lit(1.0)).otherwise(F.lit(0.0)))
         .otherwise(1 - F.col("ss_res") / F.col("ss_tot"))
     )
-    return stats.select(value.alias("r2_score"))
+    return stats.select("mse", value.alias("r2_score"))
+
+
+def r2(rows: DataFrame) -> DataFrame:
+    """Coefficient of determination of predicted_score for score (see ``hold_out_errors``)."""
+    return hold_out_errors(rows).select("r2_score")
 
 
 def top_k_report(top: DataFrame, k: int) -> DataFrame:

@@ -1,21 +1,21 @@
 """Product segmentation with k-means and a random forest that models the score.
 
-Both fits use MLlib. MLlib's results depend on how the input is partitioned, so
-each fit first hash-partitions the products by variant_id into a number of
-partitions that follows from their count and sorts within them: the same data and seed then give the
-same model whatever the layout of the input files.
+Results of a fit depend on how its input is partitioned, so each fit first
+hash-partitions its rows by their own values into a number of partitions that
+follows from their count and sorts within them: the same data and seed then give
+the same model whatever the layout of the input files.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import SparkContext
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.mllib.clustering import KMeansModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.operators import lloyd
 from vitrine.operators.scoring import feature_value, minmax_scale, scaler_bounds
 from vitrine.schema import FEATURES
 from vitrine.session import checkpointed
@@ -23,6 +23,7 @@ from vitrine.session import checkpointed
 SCALED = [f"{f}_scaled" for f in FEATURES]
 LEAST_PARTITIONS = 8
 ROWS_PER_PARTITION = 200_000
+START_SAMPLE = 20_000  # distinct feature points that first centers are drawn from
 FOREST_FEATURES = ["price", "available", "grams", "cluster"]
 
 
@@ -49,58 +50,46 @@ def nearest_center(centers: list[list[float]]) -> Column:
     return best.cast("int")
 
 
-def _lloyd_round(points: DataFrame, centers: list[list[float]], previous: list[list[float]]):
-    """One Lloyd round as one aggregate: means of the points nearest each center,
-    cluster sizes, and how many points changed cluster since ``previous``."""
-    label = nearest_center(centers)
-    rows = points.groupBy(label.alias("cluster")).agg(
-        *[F.avg(c).alias(c) for c in SCALED], F.count(F.lit(1)).alias("size"),
-        F.count_if(label != nearest_center(previous)).alias("moved")).collect()
-    means = {r["cluster"]: [r[c] for c in SCALED] for r in rows}
-    return means, sum(r["moved"] for r in rows)
-
-
-def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300,
-                    polish_rounds: int = 1000):
-    """Cluster labels 0..k-1 for rescaled products, and the model that gives them.
-
-    After MLlib's fit, Lloyd rounds run until no product changes cluster, so
-    every product is no farther from its own cluster's mean than from any
-    other; an emptied cluster restarts at the product farthest from its own
-    center. Each round is one aggregate over the checkpointed points, with the
-    k centers as literals; only the k centers reach the driver. Clusters are
-    numbered by ascending centroid (price, available, grams). Products that still
-    move after ``polish_rounds`` rounds are an error, never a partial result.
+def feature_points(scaled: DataFrame) -> DataFrame:
+    """The distinct feature points of rescaled products with their ``weight``, the number of products.
+
+    They are laid out by their own values, so the same products give the same sums
+    whatever the layout of the input.
+    """
+    counted = checkpointed(scaled.groupBy(*SCALED).agg(F.count(F.lit(1)).alias("weight")))
+    partitions = max(LEAST_PARTITIONS, -(-counted.count() // ROWS_PER_PARTITION))
+    return checkpointed(counted.repartition(partitions, *SCALED).sortWithinPartitions(*SCALED))
+
+
+def segment_centers(points: DataFrame, counts: list[int], seed: int = 42, starts: int = 3,
+                    polish_rounds: int = 1000) -> dict[int, list[list[float]]]:
+    """The best centers found for each cluster count, in ascending order (price, available, grams).
+
+    ``starts`` sets of first centers per count are drawn from a sample of the points.
+    All sets of all counts then settle together on all points, one pass per round, and of
+    each count the set with the least cost is kept: no start alone would have given a
+    better one.
     """
-    distinct = scaled.select(*SCALED).distinct().count()
-    if k < 2 or k > distinct:
+    distinct = points.count()
+    if not all(2 <= k <= distinct for k in counts):
         raise ValueError(f"n_clusters must be between 2 and {distinct} distinct feature points")
-    data = canonical_layout(scaled.select("variant_id", *SCALED))
-    data = VectorAssembler(inputCols=SCALED, outputCol="features").transform(data)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    points = checkpointed(data.select("variant_id", *SCALED))
-    previous = centers
-    for _ in range(polish_rounds):
-        means, moved = _lloyd_round(points, centers, previous)
-        for missing in [i for i in range(len(centers)) if i not in means]:
-            # An emptied cluster restarts at the product farthest from its own center.
-            own = F.lit(0.0)
-            label = nearest_center(centers)
-            for i, center in enumerate(centers):
-                d = sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(SCALED, center))
-                own = F.when(label == i, d).otherwise(own)
-            far = points.withColumn("_d", own).orderBy(F.col("_d").desc(), "variant_id").first()
-            means[missing] = [far[c] for c in SCALED]
-            moved += 1
-        if moved == 0 and previous is not centers:
-            break
-        previous, centers = centers, [means[i] for i in range(len(centers))]
-    else:
-        raise RuntimeError(f"products still change clusters after {polish_rounds} rounds")
-    centers = sorted(centers)
-    labels = points.select("variant_id", nearest_center(centers).cast("int").alias("cluster"))
-    return labels, KMeansModel(centers), centers
+    sample = np.array(points.orderBy(F.xxhash64(F.lit(seed), *SCALED), *SCALED)
+                      .select(*SCALED, "weight").limit(max(START_SAMPLE, *counts, 0)).collect())
+    first = [lloyd.first_centers(sample[:, :-1], sample[:, -1], k, seed + start) for k in counts for start in range(starts)]
+    settled = lloyd.settle(points, SCALED, first, polish_rounds)
+    # Costs are compared without their last digits, which depend on the order of addition.
+    return {k: sorted(min(settled[i * starts:(i + 1) * starts], key=lambda s: float(f"{s[0]:.10g}"))[1])
+            for i, k in enumerate(counts)}
+
+
+def kmeans_segments(scaled: DataFrame, k: int = 3, seed: int = 42, starts: int = 3, polish_rounds: int = 1000):
+    """Cluster labels 0..k-1 for rescaled products, the model that gives them, and its centers.
+
+    Every product is no farther from its own cluster's mean than from any other.
+    Clusters are numbered by ascending centroid. See ``segment_centers``.
+    """
+    centers = segment_centers(feature_points(scaled), [k], seed, starts, polish_rounds)[k]
+    return scaled.select("variant_id", nearest_center(centers).alias("cluster")), KMeansModel(centers), centers
 
 
 def forest_frame(df: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ For each point, a is its mean distance to the other members of its cluster
 and b the smallest mean distance to the members of another cluster; its value
 is (b - a) / max(a, b), and 0 in a one-member cluster or when a = b = 0.
 
-Exact: points are hashed into blocks of bounded size, every (anchor block,
-reference block) pair is a tile, for which a task computes distance sums per
-reference cluster with NumPy, and the per-point sums are added up by a
-grouped aggregate. A task holds a few tiles at a time, and no pair of points
-becomes a row. Work is quadratic in the number of points.
+Products share prices and weights, so points that are equal in features and
+cluster are first counted: one weighted point stands for all of them, which
+leaves the value exact. Weighted points are hashed into blocks; for each pair of
+blocks, a tile, a task sums distances per cluster with NumPy. No pair of points
+becomes a row. Work is quadratic in the number of distinct points.
 
 Estimate: anchors are a seeded hash sample of the points and each cluster is
 represented by a seeded hash sample of its members, so the work is bounded by
@@ -17,139 +17,132 @@ the two sample sizes whatever the table size.
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.session import checkpointed
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BLOCK_POINTS = 32_768
+LEAST_BLOCKS, LEAST_BLOCK_POINTS = 8, 1_024  # few points still make several tiles
 MAX_TASKS = 10_000  # larger tables give each task several tiles
-_TILE_SCHEMA = "id long, cluster int, ref_cluster int, dist_sum double, ref_count long"
-
-
-def _blocks(points: DataFrame, n_blocks: int, seed: int) -> DataFrame:
-    """Points grouped into hash blocks: (block, ids, clusters, xs) with bounded size."""
-    block = F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(n_blocks)).cast("int")
-    return points.withColumn("block", block).groupBy("block").agg(
-        F.collect_list("id").alias("ids"),
-        F.collect_list("cluster").alias("clusters"),
-        F.collect_list("x").alias("xs"),
-    )
-
-
-def _tile_sums(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in frames:
-        for row in frame.itertuples(index=False):
-            a_x = np.asarray(list(row.a_xs), dtype=float)
-            r_x = np.asarray(list(row.r_xs), dtype=float)
-            r_c = np.asarray(row.r_clusters, dtype=np.int64)
-            labels = np.unique(r_c)
-            dist = np.sqrt(((a_x[:, None, :] - r_x[None, :, :]) ** 2).sum(axis=2))
-            onehot = (r_c[:, None] == labels[None, :]).astype(float)
-            sums = dist @ onehot
-            counts = onehot.sum(axis=0)
-            n_a = len(row.a_ids)
-            yield pd.DataFrame({
-                "id": np.repeat(np.asarray(row.a_ids, dtype=np.int64), len(labels)),
-                "cluster": np.repeat(np.asarray(row.a_clusters, dtype=np.int32), len(labels)),
-                "ref_cluster": np.tile(labels.astype(np.int32), n_a),
-                "dist_sum": sums.reshape(-1),
-                "ref_count": np.tile(counts.astype(np.int64), n_a),
-            })
-
-
-def distance_sums(anchors: DataFrame, refs: DataFrame, block_size: int = 2048,
-                  seed: int = 17) -> DataFrame:
-    """Per anchor and reference cluster: sum of distances and number of references.
-
-    ``anchors`` and ``refs`` have columns id (long), cluster (int), x (array<double>).
+DISTANCES = 4_000_000  # held at a time
+
+_SUMS = "id bigint, ref_cluster int, dist_sum double, ref_count bigint"
+
+
+def weighted_points(points: DataFrame, *flags: str) -> DataFrame:
+    """Equal points counted: id, cluster, x, the flags, and weight (how many points are alike)."""
+    counted = points.groupBy("cluster", "x", *flags).agg(F.count(F.lit(1)).alias("weight"))
+    return checkpointed(counted.withColumn("id", F.monotonically_increasing_id()))
+
+
+def _blocks(points: DataFrame, block_points: int, side: str) -> tuple[DataFrame, int]:
+    n = points.count()
+    blocks = max(-(-n // block_points), min(LEAST_BLOCKS, -(-n // LEAST_BLOCK_POINTS)), 1)
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(f"{side}_block")
+    return points.groupBy(block).agg(
+        *[F.collect_list(c).alias(f"{side}_{c}") for c in ("id", "cluster", "weight", "x")]), blocks
+
+
+def _values(column: pa.Array) -> np.ndarray:
+    while pa.types.is_list(column.type):
+        column = column.flatten()
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _tile_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(batch.num_rows):
+            tile = batch.slice(row, 1)
+            ids, clusters, weights = (_values(tile.column(c)) for c in ("a_id", "r_cluster", "r_weight"))
+            a, r = (_values(tile.column(c)).reshape(n, -1).T for c, n in (("a_x", len(ids)), ("r_x", len(clusters))))
+            labels, place = np.unique(clusters, return_inverse=True)
+            members = np.zeros((len(clusters), len(labels)))
+            members[np.arange(len(clusters)), place] = weights
+            step = max(1, DISTANCES // len(clusters))
+            for at in range(0, len(ids), step):
+                squares = sum((x[at:at + step, None] - y[None, :]) ** 2 for x, y in zip(a, r))
+                sums = np.sqrt(squares) @ members
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(ids[at:at + step], len(labels))),
+                    pa.array(np.tile(labels.astype(np.int32), len(sums))), pa.array(sums.reshape(-1)),
+                    pa.array(np.tile(members.sum(axis=0).astype(np.int64), len(sums)))],
+                    names=["id", "ref_cluster", "dist_sum", "ref_count"])
+
+
+def distance_sums(anchors: DataFrame, refs: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Per anchor and cluster: the sum of its distances to the references there, and their number.
+
+    Both sides are weighted points. Columns: id (the anchor's), ref_cluster, dist_sum, ref_count.
     """
-    n_a = anchors.count()
-    n_r = refs.count()
-    a_blocks = max(1, math.ceil(n_a / block_size))
-    r_blocks = max(1, math.ceil(n_r / block_size))
-    a = _blocks(anchors, a_blocks, seed).select(
-        F.col("block").alias("a_block"), F.col("ids").alias("a_ids"),
-        F.col("clusters").alias("a_clusters"), F.col("xs").alias("a_xs"))
-    r = _blocks(refs, r_blocks, seed + 1).select(
-        F.col("block").alias("r_block"), F.col("ids").alias("r_ids"),
-        F.col("clusters").alias("r_clusters"), F.col("xs").alias("r_xs"))
-    # Replicate each block to every tile it takes part in, then pair blocks by tile key.
-    a = a.withColumn("r_block", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))))
-    tiles = a.join(r, "r_block").repartition(min(a_blocks * r_blocks, MAX_TASKS))
-    sums = tiles.mapInPandas(_tile_sums, _TILE_SCHEMA)
-    return sums.groupBy("id", "cluster", "ref_cluster").agg(
+    a, a_blocks = _blocks(anchors, block_points, "a")
+    r, r_blocks = _blocks(refs, block_points, "r")
+    # Every block is copied to the tiles it takes part in: as often as the other side has blocks.
+    a = a.select("a_id", "a_x", F.explode(F.sequence(F.lit(0), F.lit(r_blocks - 1))).alias("r_block"))
+    tiles = a.join(r.drop("r_id"), "r_block").repartition(min(a_blocks * r_blocks, MAX_TASKS))
+    return tiles.mapInArrow(_tile_sums, _SUMS).groupBy("id", "ref_cluster").agg(
         F.sum("dist_sum").alias("dist_sum"), F.sum("ref_count").alias("ref_count"))
 
 
-def _point_values(sums: DataFrame, self_in_refs: bool) -> DataFrame:
-    """Silhouette value per anchor from its per-cluster distance sums."""
-    own_count = F.col("ref_count") - (F.lit(1) if self_in_refs else F.lit(0))
-    per = sums.select(
-        "id", "cluster", "ref_cluster",
-        F.when(F.col("ref_cluster") == F.col("cluster"),
-               F.try_divide(F.col("dist_sum"), own_count)).alias("a_part"),
-        F.when(F.col("ref_cluster") != F.col("cluster"),
-               F.try_divide(F.col("dist_sum"), F.col("ref_count"))).alias("b_part"),
-        F.when(F.col("ref_cluster") == F.col("cluster"), own_count).alias("own_others"),
-    )
-    point = per.groupBy("id", "cluster").agg(
-        F.max("a_part").alias("a"), F.min("b_part").alias("b"), F.max("own_others").alias("others"))
-    value = (
-        F.when(F.coalesce(F.col("others"), F.lit(0)) <= 0, F.lit(0.0))
-        .when(F.greatest("a", "b") == 0, F.lit(0.0))
-        .otherwise((F.col("b") - F.col("a")) / F.greatest("a", "b"))
-    )
-    return point.select("id", value.alias("s"))
-
-
-def silhouette_score(points: DataFrame, block_size: int = 2048) -> DataFrame:
+def mean_silhouette(anchors: DataFrame, refs: DataFrame, counted: Column, block_points: int = BLOCK_POINTS) -> DataFrame:
+    """One row ``silhouette_score``: the mean over the anchors, each weighing as many points as it stands for.
+
+    ``counted`` tells whether an anchor's points are among the references too; then
+    each has one reference less in its own cluster.
+    """
+    others = F.col("ref_count") - F.when(counted, 1).otherwise(0)
+    own = F.col("ref_cluster") == F.col("cluster")
+    parts = anchors.join(distance_sums(anchors, refs, block_points), "id").groupBy("id", "weight").agg(
+        F.max(F.when(own, F.try_divide("dist_sum", others))).alias("a"), F.max(F.when(own, others)).alias("others"),
+        F.min(F.when(~own, F.col("dist_sum") / F.col("ref_count"))).alias("b"))
+    value = F.when((F.coalesce("others", F.lit(0)) <= 0) | (F.greatest("a", "b") == 0), 0.0).otherwise(
+        (F.col("b") - F.col("a")) / F.greatest("a", "b"))
+    return parts.agg((F.sum(value * F.col("weight")) / F.sum("weight")).alias("silhouette_score"))
+
+
+def silhouette_score(points: DataFrame, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Exact mean silhouette; one row ``silhouette_score``, NULL unless 2 <= clusters <= n - 1.
 
     ``points`` has id (long), cluster (int) and x (array<double>).
     """
-    shape = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("k"))
-    values = _point_values(distance_sums(points, points, block_size), self_in_refs=True)
-    mean = values.agg(F.avg("s").alias("mean_s"))
+    alike = weighted_points(points)
+    shape = alike.agg(F.sum("weight").alias("n"), F.count_distinct("cluster").alias("k"))
     valid = (F.col("k") >= 2) & (F.col("k") <= F.col("n") - 1)
-    return shape.crossJoin(mean).select(F.when(valid, F.col("mean_s")).alias("silhouette_score"))
+    return shape.crossJoin(mean_silhouette(alike, alike, F.lit(True), block_points)).select(
+        F.when(valid, F.col("silhouette_score")).alias("silhouette_score"))
 
 
 def silhouette_estimate(points: DataFrame, exact_up_to: int = 20_000, anchors: int = 20_000,
                         refs_per_cluster: int = 5_000, seed: int = 42,
-                        block_size: int = 2048) -> DataFrame:
-    """Mean silhouette, exact up to ``exact_up_to`` points, else from seeded samples.
+                        block_points: int = BLOCK_POINTS) -> DataFrame:
+    """Mean silhouette, exact up to ``exact_up_to`` distinct points, else from seeded samples.
 
     One row: ``silhouette_score`` and ``estimated`` (false when every pair was used).
     The same data and seed give the same value.
     """
-    shape = points.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("cluster").alias("k")).first()
-    n, k = shape["n"], shape["k"]
-    spark = points.sparkSession
-    if not 2 <= k <= n - 1:
-        return spark.createDataFrame([(None, n > exact_up_to)],
-                                     "silhouette_score double, estimated boolean")
-    if n <= exact_up_to:
-        return silhouette_score(points, block_size).select(
+    alike = weighted_points(points)
+    sizes = alike.groupBy("cluster").agg(F.sum("weight").alias("size"), F.count(F.lit(1)).alias("distinct"))
+    n, k, distinct = sizes.agg(F.sum("size"), F.count(F.lit(1)), F.sum("distinct")).first()
+    if not k or not 2 <= k <= n - 1:
+        return points.sparkSession.createDataFrame([(None, False)], "silhouette_score double, estimated boolean")
+    if distinct <= exact_up_to:
+        return mean_silhouette(alike, alike, F.lit(True), block_points).select(
             "silhouette_score", F.lit(False).alias("estimated"))
-    unit = (F.pmod(F.xxhash64(F.lit(seed), F.col("id")), F.lit(1 << 30)) / float(1 << 30))
-    anchor_rows = points.where(unit < F.lit(anchors / n))
-    sizes = points.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    keep = F.least(F.lit(1.0), F.lit(float(refs_per_cluster)) / F.col("size"))
-    ref_unit = (F.pmod(F.xxhash64(F.lit(seed + 1), F.col("id")), F.lit(1 << 30)) / float(1 << 30))
-    ref_rows = points.join(F.broadcast(sizes), "cluster").where(ref_unit < keep).select(
-        "id", "cluster", "x")
-    in_refs = anchor_rows.join(ref_rows.select("id", F.lit(True).alias("in_refs")), "id", "left")
-    sums = distance_sums(anchor_rows, ref_rows, block_size)
-    sums = sums.join(in_refs.select("id", "in_refs"), "id", "left")
-    own_fix = F.when(F.col("in_refs") & (F.col("ref_cluster") == F.col("cluster")), 1).otherwise(0)
-    sums = sums.withColumn("ref_count", F.col("ref_count") - own_fix)
-    values = _point_values(sums.drop("in_refs"), self_in_refs=False)
-    return values.agg(F.avg("s").alias("silhouette_score")).select(
+
+    def draw(salt: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed + salt), F.col("id")), F.lit(1 << 30)) / float(1 << 30)
+
+    # One row per cluster; there are fewer clusters than points can be told apart by.
+    rows = points.join(sizes, "cluster").select(
+        "cluster", "x", (draw(0) < anchors / n).alias("anchor"), (draw(1) < refs_per_cluster / F.col("size")).alias("counted"))
+    sampled = weighted_points(rows.where("anchor or counted"), "anchor", "counted")
+    return mean_silhouette(sampled.where("anchor"), sampled.where("counted"), F.col("counted"), block_points).select(
         "silhouette_score", F.lit(True).alias("estimated"))

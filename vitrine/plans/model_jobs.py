@@ -7,6 +7,8 @@ tables are saved below the session's shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.operators import metrics, models, scoring
-from vitrine.operators.silhouette import silhouette_score
+from vitrine.operators.silhouette import silhouette_estimate, silhouette_score
 from vitrine.operators.stats import counts_map, one_row
 from vitrine.plans.scoring_jobs import load_products
 from vitrine.schema import PRODUCT_COLUMNS
@@ -66,14 +68,14 @@ def training_report_of(fit: ModelFit) -> DataFrame:
     spark = fit.products.sparkSession
     points = fit.scaled.join(fit.clustered.select("variant_id", "cluster"), "variant_id").select(
         F.col("variant_id").alias("id"), "cluster", F.array(*models.SCALED).alias("x"))
-    sil = silhouette_score(points)  # exact at every size; its work grows with the square of the products
+    sil = silhouette_score(points)  # exact at every size; its work grows with the square of the distinct points
     sizes = metrics.cluster_counts(fit.clustered).agg(counts_map("cluster", "count").alias("cluster_sizes"))
-    test = fit.test_predictions()
+    errors = metrics.hold_out_errors(fit.test_predictions())
     importances = importance_frame(spark, fit.forest).agg(
         counts_map("feature", "importance").alias("feature_importance"))
     split = fit.split.agg(F.count_if(~F.col("is_test")).alias("training_samples"),
                           F.count_if(F.col("is_test")).alias("test_samples"))
-    parts = one_row(sil, sizes, metrics.mse(test), metrics.r2(test), importances, split)
+    parts = one_row(sil, sizes, errors, importances, split)
     return parts.select(
         F.struct("silhouette_score", F.lit(fit.n_clusters).cast("int").alias("n_clusters"),
                  "cluster_sizes").alias("clustering_metrics"),
@@ -95,6 +97,32 @@ def kmeans_segments(spark: SparkSession, tables_dir: str, n_clusters: int = 3, s
     return labels
 
 
+def choose_cluster_count(spark: SparkSession, tables_dir: str, counts: Iterable[int] = range(2, 11),
+                         seed: int = 42) -> DataFrame:
+    """The mean silhouette of the products' segments at several cluster counts; the best count is chosen.
+
+    Counts that the products cannot fill are left out. All counts are clustered
+    together; above 20,000 distinct feature points silhouettes are estimated.
+    Columns: n_clusters, silhouette_score, chosen (ties go to the lowest count).
+    """
+    scaled = checkpointed(models.rescale_products(load_products(spark, tables_dir)))
+    points = models.feature_points(scaled)
+    most = min(points.count(), scaled.count() - 1)
+    possible = sorted({k for k in counts if 2 <= k <= most})
+    centers = models.segment_centers(points, possible, seed) if possible else {}
+
+    def score(k: int) -> tuple[int, float]:
+        labelled = scaled.select(F.col("variant_id").alias("id"), models.nearest_center(centers[k]).alias("cluster"),
+                                 F.array(*models.SCALED).alias("x"))
+        return k, silhouette_estimate(labelled, seed=seed).first()["silhouette_score"]
+
+    with ThreadPoolExecutor(len(possible) or 1) as pool:  # the counts' jobs share the cluster
+        scores = list(pool.map(score, possible))
+    best = max(scores, key=lambda s: (round(s[1], 12), -s[0]), default=None)
+    return spark.createDataFrame([(*s, s is best) for s in scores],
+                                 "n_clusters int, silhouette_score double, chosen boolean")
+
+
 def train_test_split(spark: SparkSession, tables_dir: str, test_share: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Each product's side of the seeded split; the two sizes are written alongside."""
