@@ -110,7 +110,7 @@ def flatten(product, variant):
         "description": html_text(of_type(p.get("body_html"), "string")),
         "vendor": of_type(p.get("vendor"), "string"),
         "product_type": of_type(p.get("product_type"), "string"),
-        "tags": json.dumps(tags) if isinstance(tags, list) else "[]",
+        "tags": json.dumps(tags, ensure_ascii=False, separators=(",", ":")) if isinstance(tags, list) else "[]",
         "published_at": timestamp(p.get("published_at")), "created_at": timestamp(p.get("created_at")),
         "updated_at": timestamp(p.get("updated_at")),
         "variant_id": of_type(v.get("id"), "int"), "variant_title": of_type(v.get("title"), "string"),

@@ -88,7 +88,7 @@ def test_flatten_matches_brute_force(spark):
     named = dict(zip(VARIANT_COLUMNS, first))
     assert named["description"] == "Soft cotton , navy"
     assert named["published_at"] == dt.datetime(2024, 3, 10, 2, 30)
-    assert named["tags"] == '["a", "\\u00e9", "a"]'
+    assert named["tags"] == '["a","é","a"]'
     assert named["title"] == "  Soft Tee  "
 
 

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vitrine.functions.feed_values import normalize_timestamp, strict_json
+from vitrine.functions.feed_values import normalize_timestamp, parse_price, strict_json, tags_json
 from vitrine.functions.html_text import html_text
 from vitrine.operators import feeds, models
 from vitrine.plans.scoring_jobs import load_products
-from vitrine.session import new_work_path
+from vitrine.session import accept_repeated_keys, new_work_path
 
 
 @pytest.mark.parametrize("html, text", [
@@ -20,10 +22,36 @@ def test_a_text_node_stays_whole(html, text):
 
 
 def test_only_whole_json_is_read(spark):
-    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}<html>', '{"a":1},"b":2', '{"a":1}}', '{"a":1', "", None, '["a"] x']
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1}<html>', '{"a":1},"b":2', '{"a":1}}', '{"a":1', "", None, '["a"] x',
+             '{"a":1},"end":true} <html>', '{"a":1},"x"] <html>', '{"a":1},"x"', "1,2", "[1,2]"]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     read = rows.select("i", strict_json(F.col("t")).isNotNull().alias("ok")).collect()
-    assert [r["i"] for r in read if r["ok"]] == [0, 1]
+    assert [r["i"] for r in read if r["ok"]] == [0, 1, 13]
+
+
+def test_states_of_odd_bodies(spark):
+    accept_repeated_keys(spark)
+    bodies = {'{"a":1,"a":2}': ("empty", 0), '{"products":[],"products":[{"id":1,"id":2}]}': ("products", 1),
+              '{"a":1},"end":true} <html>': ("unreadable", 0), '{"products":7}': ("unreadable", 0),
+              '{"products":null}': ("empty", 0), " {} ": ("empty", 0), "null": ("unreadable", 0)}
+    landed = spark.createDataFrame([(1, 0, i, "shop.example", 200, b) for i, b in enumerate(bodies)],
+                                   "run_id bigint, domain_pos int, page int, domain string, status int, body string")
+    got = {r["page"]: (r["state"], r["n_products"]) for r in feeds.page_table(landed).collect()}
+    assert [got[i] for i in range(len(bodies))] == list(bodies.values())
+
+
+def test_prices_in_any_white_space(spark):
+    texts = ["\u00a012.5\u2009", "\t7\n", "1\u00a0299", "\u0661", "3\u200b"]
+    rows = spark.createDataFrame([(json.dumps(t),) for t in texts], "t string")
+    assert [r[0] for r in rows.select(parse_price(F.parse_json("t"))).collect()] == [12.5, 7.0, None, None, None]
+
+
+def test_tags_as_json_without_python(spark):
+    tags = ['["b", "\\u00e9", "b"]', "[]", '"a, b"', "null", '[" \\"x\\" ", null, [1]]']
+    rows = spark.createDataFrame([(f'{{"tags":{t}}}',) for t in tags] + [("{}",)], "t string")
+    read = rows.select(tags_json(F.parse_json("t")))
+    assert [json.loads(r[0]) for r in read.collect()] == [["b", "\u00e9", "b"], [], [], [], [' "x" ', None, [1]], []]
+    assert "Python" not in read._jdf.queryExecution().toString()
 
 
 def test_host_list_with_trailing_text_gives_no_rows(spark):

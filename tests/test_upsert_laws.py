@@ -10,8 +10,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.brute_ingest import apply
+from tests.conftest import data_dir, rows_of
 from vitrine.operators import scoring, upsert
+from vitrine.plans import ingest_jobs
 from vitrine.schema import VARIANT_COLUMNS, VARIANT_SCHEMA
+from vitrine.session import new_work_path
+from vitrine.sources.tables import write_bucketed_variants
 
 BASE = dt.datetime(2024, 1, 1)
 
@@ -102,3 +106,24 @@ def test_shuffled_and_broadcast_merges_agree(spark):
     assert table(broadcast) == table(shuffled)
     start = {r["variant_id"]: r for r in stored}
     assert table(broadcast) == brute(apply(start, sorted(batch, key=lambda r: r["_seq"])))
+
+
+def test_large_batches_leave_a_bucketed_table_in_place(spark):
+    rows = [variant_row(i, "A", i, 1.0, True, 1) for i in range(1, 60)]
+    stored = write_bucketed_variants(frame(spark, rows), new_work_path(spark, "bucketed-test"), 5)
+    batch = [dict(variant_row(i, "B", 0, 2.0, False, 2), _seq=i) for i in range(40, 90)]
+    merged = upsert.upsert(stored, frame(spark, batch, True), broadcast_rows=0, buckets=5)
+    again = write_bucketed_variants(merged, new_work_path(spark, "bucketed-test"), 5, in_place=True)
+    assert table(again) == brute(apply({r["variant_id"]: r for r in rows}, batch))
+    for target in (stored, again):
+        plan = upsert.upsert(target, frame(spark, batch, True), broadcast_rows=0, buckets=5)._jdf.queryExecution().sparkPlan()
+        joined = spark._jvm.org.apache.spark.sql.execution.QueryExecution.prepareExecutedPlan(spark._jsparkSession, plan).toString()
+        stored_side = joined[:joined.index("Scan ExistingRDD")]
+        assert "FileScan" in stored_side and stored_side.count("Exchange") == 1  # the batch's own
+
+
+def test_ingest_into_buckets_equals_ingest(spark):
+    tables = data_dir("odd")
+    want = rows_of(ingest_jobs.ingest_storefronts(spark, tables))
+    for most in (0, 1_000_000):
+        assert rows_of(ingest_jobs.ingest_into_buckets(spark, tables, broadcast_rows=most)) == want

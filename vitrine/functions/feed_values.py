@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vitrine.functions.json_text import stored_json_text
-
 _INTEGER_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 _KINDS = {
     "string": ["STRING"],
@@ -27,8 +25,9 @@ TIMESTAMP_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2})?)(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?\z"
 )
 
-# A plain decimal number written as text, allowing white space around it.
-PRICE_TEXT_PATTERN = r"^\s*(-?\d+(?:\.\d+)?)\s*$"
+# A plain decimal number written as text, allowing Unicode white space around it: shops
+# paste prices with no-break spaces.
+PRICE_TEXT_PATTERN = r"^\p{IsWhite_Space}*+(-?\d+(?:\.\d+)?)\p{IsWhite_Space}*+\z"
 
 
 def json_value(doc: Column, path: str, spark_type: str) -> Column:
@@ -41,13 +40,15 @@ def json_value(doc: Column, path: str, spark_type: str) -> Column:
 def strict_json(text: Column) -> Column:
     """``text`` parsed into a VARIANT; NULL unless all of it is one JSON value.
 
-    The parser stops after the first value, so the text is parsed as a member of
-    an object whose other member must follow it.
+    The parser stops after the first value, so the text is parsed as the first of two
+    array elements. The second is a hash of the text, which no text can foresee, so
+    trailing text can't pass for it. Repeated keys in an object are read only in
+    sessions prepared by ``accept_repeated_keys``; the last one counts.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":true}')))
-    members = F.size(F.try_variant_get(whole, "$", "map<string,variant>"))
-    only = (members == 2) & F.try_variant_get(whole, "$.end", "boolean")
-    return F.when(only, F.try_variant_get(whole, "$.value", "variant"))
+    mark = F.hex(F.xxhash64(text))
+    both = json_array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))), "$")
+    only = (F.size(both) == 2) & (F.try_variant_get(both[1], "$", "string") == mark)
+    return F.when(only, both[0])
 
 
 def json_array(doc: Column, path: str) -> Column:
@@ -88,8 +89,7 @@ def parse_price(value: Column) -> Column:
 def tags_json(product: Column) -> Column:
     """The product's tags as JSON text; '[]' when tags are missing or not a list."""
     tags = F.try_variant_get(product, "$.tags", "variant")
-    as_text = stored_json_text(F.to_json(tags))
-    return F.when(json_array(product, "$.tags").isNotNull(), as_text).otherwise(F.lit("[]"))
+    return F.when(json_array(product, "$.tags").isNotNull(), F.to_json(tags)).otherwise(F.lit("[]"))
 
 
 def image_fields(doc: Column, path: str, prefix: str) -> list[Column]:

@@ -73,12 +73,12 @@ def with_products(parsed: DataFrame) -> DataFrame:
     return with_items.withColumn("state", page_state(F.col("doc"), F.col("items")))
 
 
-def page_states(landed: DataFrame) -> DataFrame:
-    """Each landed row (copies included) with its state and product count."""
-    parsed = landed.select(*PAGE_KEY, "domain", "status", "body", parsed_body().alias("doc"))
+def page_states(landed: DataFrame, *carried: str) -> DataFrame:
+    """Each landed row (copies included) with its state and product count, and the ``carried`` columns."""
+    parsed = landed.select(*PAGE_KEY, "domain", "status", "body", parsed_body().alias("doc"), *carried)
     return with_products(parsed).select(
         *PAGE_KEY, "domain", "state",
-        F.when(F.col("state") == GOOD, F.size("items")).otherwise(0).cast("int").alias("n_products"),
+        F.when(F.col("state") == GOOD, F.size("items")).otherwise(0).cast("int").alias("n_products"), *carried,
     )
 
 

@@ -15,7 +15,10 @@ from vitrine.plans.feed_jobs import crawl_state
 from vitrine.plans.scoring_jobs import load_variants
 from vitrine.schema import CRAWL_KEY
 from vitrine.session import broadcast_if_small, new_work_path
-from vitrine.sources.tables import read_variants, stage_table, write_table, write_variants
+from vitrine.sources.tables import read_variants, stage_table, write_bucketed_variants, write_table, write_variants
+
+ROWS_PER_BUCKET = 1_000_000
+LEAST_BUCKETS = 8
 
 
 def arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,6 +48,21 @@ def ingest_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_variants(merged, new_work_path(spark, "variants"))
 
 
+def ingest_into_buckets(spark: SparkSession, tables_dir: str, buckets: int | None = None,
+                        broadcast_rows: int = 1_000_000) -> DataFrame:
+    """Merge all runs' arrivals into a variant table that is kept in buckets by variant_id; write the new one.
+
+    For catalogs whose batches are too large to broadcast: once the table lies in buckets,
+    a merge moves only the batch, and its result lies in the same buckets for the next one.
+    By default there is a bucket for every ``ROWS_PER_BUCKET`` stored rows.
+    """
+    stored = load_variants(spark, tables_dir)
+    buckets = buckets or max(LEAST_BUCKETS, -(-stored.count() // ROWS_PER_BUCKET))
+    placed = write_bucketed_variants(stored, new_work_path(spark, "bucketed-variants"), buckets)
+    merged = upsert.upsert(placed, arrivals(spark, tables_dir), broadcast_rows=broadcast_rows, buckets=buckets)
+    return write_bucketed_variants(merged, new_work_path(spark, "bucketed-variants"), buckets, in_place=True)
+
+
 def backfill_variant_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the variant table from the kept arrivals of every run alone."""
     rebuilt = upsert.rebuild(arrivals(spark, tables_dir))

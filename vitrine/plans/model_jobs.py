@@ -196,9 +196,9 @@ def select_from(clustered: DataFrame, forest_path: str, k: int = 10) -> DataFram
         (F.col("score") - F.col("predicted_score")).alias("score_difference"))
 
 
-def select_top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def select_top_k(spark: SparkSession, tables_dir: str, k: int = 10, n_clusters: int = 3) -> DataFrame:
     """Select the top k with the saved forest's predictions and write both reports."""
-    fit, out = run_training(load_products(spark, tables_dir))
+    fit, out = run_training(load_products(spark, tables_dir), n_clusters)
     selected = stage_table(select_from(fit.clustered, out.forest_path, k),
                            new_work_path(spark, "top-k"))
     write_table(metrics.top_k_report(selected, k), new_work_path(spark, "top-k-report"))

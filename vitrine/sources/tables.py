@@ -7,10 +7,13 @@ push filters. Writers never replace an existing location unless asked to.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.schema import CRAWL_RUNS_SCHEMA, LANDED_PAGES_SCHEMA, VARIANT_SCHEMA
+from vitrine.session import accept_repeated_keys
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -28,12 +31,14 @@ def read_variants(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_crawl_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Read the crawl requests with their declared schema."""
+    """Read the crawl requests with their declared schema; the session then takes JSON with repeated keys."""
+    accept_repeated_keys(spark)
     return _conform(spark.read.parquet(path), CRAWL_RUNS_SCHEMA)
 
 
 def read_landed_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read the landed pages with their declared schema."""
+    """Read the landed pages with their declared schema; the session then takes JSON with repeated keys."""
+    accept_repeated_keys(spark)
     return _conform(spark.read.parquet(path), LANDED_PAGES_SCHEMA)
 
 
@@ -48,6 +53,23 @@ def write_variants(df: DataFrame, path: str, replace: bool = False) -> DataFrame
     return read_variants(df.sparkSession, path)
 
 
+def write_bucketed_variants(df: DataFrame, path: str, buckets: int, in_place: bool = False) -> DataFrame:
+    """Store variant rows at ``path`` hashed by variant_id into ``buckets`` and read them back as a catalog table.
+
+    Joins on variant_id with rows hashed into as many partitions don't shuffle the table.
+    ``in_place`` says that most rows lie in their buckets already, as after a merge into such
+    a table; they are then written from where they are. The table's name in the catalog, for
+    later sessions that share one, is the last part of ``path``.
+    """
+    spark = df.sparkSession
+    name = re.sub(r"\W", "_", path.rstrip("/").rsplit("/", 1)[-1])
+    rows = _conform(df, VARIANT_SCHEMA)
+    if not in_place:
+        rows = rows.repartition(buckets, "variant_id")
+    rows.write.bucketBy(buckets, "variant_id").sortBy("variant_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def stage_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     """Save a table between steps and return the reloaded copy.
 

@@ -1,196 +1,154 @@
 """Keep the variant table, crawl status and ingest counts current while pages stream in.
 
-Landed pages may arrive in any order, repeated and late. Two facts make an
-exact incremental ingest possible:
-
-* A crawl's kept prefix only grows. Pages 1..p are kept once they are all
-  landed and good, and copies of a page are identical, so no later row can
-  take a kept page back. Each page is therefore flattened exactly once, in
-  the micro-batch where it becomes kept; good pages behind a gap wait in a
-  pending table until the gap fills.
-* The upsert reduction is order-free. Each variant keeps its first arrival
-  (``min_by`` on the arrival sequence) and its last mutable values
-  (``max_by``), so merging reductions in stream order gives the same row as
-  reducing all arrivals at once.
-
-Each micro-batch (``foreachBatch``) reads the last committed state version,
-writes a new version (page table, pending bodies, crawl stops, reduced
-arrivals) to a fresh folder and then appends one row to a commit table; a
-batch whose commit row exists is skipped, so replays after a restart are
-harmless. Whenever a crawl completes, the rows of every variant touched so
-far are published; with the untouched stored rows they form the current table.
+Landed pages may arrive in any order, repeated and late. Two streams follow them:
+
+* The page stream keeps one small state per crawl (``CrawlTracker``) that tells
+  which pages become kept. Their bodies are then read from the landing files,
+  flattened once and appended to the arrivals.
+* The variant stream reduces the arrivals per variant. Each variant's first
+  arrival and last values are chosen by arrival order, not by stream order, so
+  late pages change the result as if they had come in time. Every batch writes
+  the present rows of the variants it changed.
+
+State and tables grow by what a batch changes; nothing is rewritten whole. A
+batch that is repeated after a fault appends rows that are already there, which
+changes no result: every table is read by its latest row per key.
 """
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.operators import feeds, upsert
-from vitrine.schema import CRAWL_KEY, PAGE_KEY, VARIANT_COLUMNS
+from vitrine.schema import CRAWL_KEY, LANDED_PAGES_SCHEMA, PAGE_KEY, VARIANT_COLUMNS, VARIANT_SCHEMA
+from vitrine.session import broadcast_if_small, checkpointed
 from vitrine.sources.tables import read_variants
+from vitrine.streaming.crawl_tracker import MISSING, track_crawls
 
-_PAGES = "run_id long, domain_pos int, page int, domain string, state string, n_products int, copies long"
-_COUNTS = "run_id long, domain_pos int, variants_written long"
-_PENDING = "run_id long, domain_pos int, page int, domain string, body string"
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-
-@dataclass
-class StateVersion:
-    batch_id: int
-    path: str
-    variants_path: str | None
-    finished: int
+_VARIANT_TYPES = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in VARIANT_SCHEMA)
+_TABLES = {
+    "status": "run_id bigint, domain_pos int, pages_kept int, stop_reason string, batch_id bigint",
+    "written": "run_id bigint, domain_pos int, page int, variants_written bigint",
+    "arrivals": f"run_id bigint, domain_pos int, page int, product_pos int, variant_pos int, {_VARIANT_TYPES}",
+    "variants": f"{_VARIANT_TYPES}, batch_id bigint",
+}
 
 
 class StreamingIngest:
-    """foreachBatch handler that maintains the ingest state below ``state_dir``."""
+    """The two streams and their tables, all below ``state_dir``, a folder shared by the cluster.
+
+    ``runs`` lists the crawls that count; pages of others are ignored. A new request
+    is taken up when the streams are started again.
+    """
 
     def __init__(self, spark: SparkSession, stored: DataFrame, runs: DataFrame, state_dir: str):
-        self.spark = spark
-        self.stored = stored
-        self.runs = runs
+        self.spark, self.stored, self.runs = spark, stored, runs
         self.state_dir = state_dir.rstrip("/")
-        self.commits_path = f"{self.state_dir}/commits"
+        for name, schema in _TABLES.items():
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.state_dir}/{name}"
+
+    def _table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_TABLES[name]).parquet(self._path(name))
 
-    # -- state versions -------------------------------------------------------------
+    def _append(self, rows: DataFrame, name: str) -> None:
+        rows.write.mode("append").parquet(self._path(name))
 
-    def committed(self) -> list[StateVersion]:
+    def _start(self, rows: DataFrame, name: str, each_batch, available_now: bool) -> StreamingQuery:
+        writer = (rows.writeStream.queryName(f"{name}-{self.state_dir.rsplit('/', 1)[-1]}").outputMode("update")
+                  .foreachBatch(each_batch).option("checkpointLocation", self._path(f"checkpoint-{name}")))
+        before = self.spark.conf.get(STATE_PROVIDER)
+        self.spark.conf.set(STATE_PROVIDER, ROCKSDB)  # a query keeps the settings it was started with
         try:
-            rows = self.spark.read.parquet(self.commits_path).collect()
-        except AnalysisException as missing:  # no commit yet; other faults must not drop the state
-            if missing.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return []
-        return sorted((StateVersion(r["batch_id"], r["path"], r["variants_path"], r["finished"])
-                       for r in rows), key=lambda v: v.batch_id)
-
-    def latest(self, versions: list[StateVersion] | None = None) -> StateVersion | None:
-        versions = self.committed() if versions is None else versions
-        return versions[-1] if versions else None
-
-    def latest_variants_path(self) -> str | None:
-        paths = [v.variants_path for v in self.committed() if v.variants_path]
-        return paths[-1] if paths else None
-
-    def _read(self, version: StateVersion | None, name: str, schema: str | None = None) -> DataFrame | None:
-        if version is None:
-            return self.spark.createDataFrame([], schema) if schema else None
-        return self.spark.read.parquet(f"{version.path}/{name}")
-
-    def pages(self, version: StateVersion | None = None) -> DataFrame:
-        return self._read(version or self.latest(), "pages", _PAGES)
-
-    def stops(self, version: StateVersion | None = None) -> DataFrame:
-        version = version or self.latest()
-        if version is None:
-            return feeds.crawl_stops(self.pages(None), self.runs)
-        return self.spark.read.parquet(f"{version.path}/stops")
-
-    # -- one micro-batch ------------------------------------------------------------
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        versions = self.committed()
-        if any(v.batch_id == batch_id for v in versions):
+            return (writer.trigger(availableNow=True) if available_now else writer).start()
+        finally:
+            self.spark.conf.set(STATE_PROVIDER, before)
+
+    # -- pages ----------------------------------------------------------------------
+
+    def start_pages(self, landed: DataFrame, available_now: bool = False) -> StreamingQuery:
+        """Follow ``landed``, a stream over Parquet files of landed pages, which must stay in place."""
+        crawls = feeds.domain_table(self.runs).join(self.runs.select("run_id", "max_pages"), "run_id")
+        place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+        pages = feeds.page_states(landed.select("*", *place), "file", "row").where("page >= 1")
+        listed = pages.join(broadcast_if_small(crawls.select(*CRAWL_KEY, "max_pages")), CRAWL_KEY)
+        events = track_crawls(listed.select(*CRAWL_KEY, "page", "state", "max_pages", "file", "row"))
+        return self._start(events, "pages", self._keep_pages, available_now)
+
+    def _keep_pages(self, events: DataFrame, batch_id: int) -> None:
+        events = events.persist()
+        kept = events.where("file is not null").select(*PAGE_KEY, "file", "row")
+        files = [unquote(r[0]) for r in kept.select("file").distinct().collect()]
+        if files:
+            places = broadcast_if_small(kept.select("file", "row"))
+            docs = (self.spark.read.schema(LANDED_PAGES_SCHEMA).parquet(*files)
+                    .select(*PAGE_KEY, "domain", "body", F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.row_index").alias("row"))
+                    .join(places, ["file", "row"]).select(*PAGE_KEY, "domain", feeds.parsed_body().alias("doc")))
+            flat = feeds.flatten_variants(docs).where("variant_id is not null").persist()
+            self._append(flat, "arrivals")
+            self._append(flat.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("variants_written")), "written")
+            flat.unpersist()
+        self._append(events.where("stop_reason is not null").select(
+            *CRAWL_KEY, F.col("page").alias("pages_kept"), "stop_reason", F.lit(batch_id).alias("batch_id")), "status")
+        events.unpersist()
+
+    # -- variants -------------------------------------------------------------------
+
+    def start_variants(self, available_now: bool = False) -> StreamingQuery:
+        """Follow the arrivals that the page stream writes."""
+        arrivals = self.spark.readStream.schema(_TABLES["arrivals"]).parquet(self._path("arrivals"))
+        reduced = upsert.reduce_arrivals(feeds.with_arrival_seq(arrivals, self.runs))
+        return self._start(reduced, "variants", self._write_variants, available_now)
+
+    def _write_variants(self, changed: DataFrame, batch_id: int) -> None:
+        changed = checkpointed(changed)
+        if changed.isEmpty():
             return
-        old = self.latest(versions)
-        old_pages = self._read(old, "pages", _PAGES)
-        old_pending = self._read(old, "pending", _PENDING)
-        old_reduced = self._read(old, "reduced")
-        old_counts = self._read(old, "counts", _COUNTS)
-
-        path = f"{self.state_dir}/v{batch_id:08d}-{uuid.uuid4().hex[:8]}"
-        batch = batch.persist()
-        arrived = feeds.page_table(batch)
-        new_pages = arrived.join(old_pages.select(*PAGE_KEY), PAGE_KEY, "left_anti")
-        seen_again = arrived.join(old_pages.select(*PAGE_KEY), PAGE_KEY, "left_semi") \
-            .select(*PAGE_KEY, F.col("copies").alias("more"))
-        (old_pages.join(seen_again, PAGE_KEY, "left")
-         .withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0)))
-         .drop("more").unionByName(new_pages.select(*old_pages.columns))
-         .write.parquet(f"{path}/pages"))
-        pages = self.spark.read.parquet(f"{path}/pages")
-
-        old_stops = self.stops(old).select(
-            *CRAWL_KEY, F.col("stop").alias("old_stop"), F.col("stop_reason").alias("old_reason"))
-        feeds.crawl_stops(pages, self.runs).write.parquet(f"{path}/stops")
-        stops = self.spark.read.parquet(f"{path}/stops")
-        ranges = stops.select(*CRAWL_KEY, "stop", "stop_reason").join(old_stops, CRAWL_KEY)
-        newly = pages.join(ranges, CRAWL_KEY).where(
-            (F.col("page") >= F.col("old_stop")) & (F.col("page") < F.col("stop"))).select(*PAGE_KEY)
-
-        good_rows = batch.select(*PAGE_KEY, "domain", "status", "body") \
-            .where(F.col("status") == 200).select(*PAGE_KEY, "domain", "body")
-        candidates = old_pending.unionByName(good_rows).dropDuplicates(PAGE_KEY)
-        docs = candidates.join(newly, PAGE_KEY, "left_semi").select(
-            *PAGE_KEY, "domain", feeds.parsed_body().alias("doc"))
-        # Newly kept pages are flattened once; their rows feed the counts and the upsert.
-        feeds.flatten_variants(docs).write.parquet(f"{path}/flat")
-        flat = self.spark.read.parquet(f"{path}/flat")
-        (old_counts.unionByName(feeds.written_by_crawl(flat))
-         .groupBy(*CRAWL_KEY).agg(F.sum("variants_written").alias("variants_written"))
-         .write.parquet(f"{path}/counts"))
-        arrivals = feeds.with_arrival_seq(flat, self.runs)
-        reduced = upsert.reduce_arrivals(arrivals)
-        if old_reduced is not None:
-            reduced = upsert.combine_reduced(old_reduced, reduced)
-        reduced.write.parquet(f"{path}/reduced")
-
-        # Good pages not yet kept wait for their gap, unless their crawl has stopped for good
-        # or is one that no run lists.
-        kept = feeds.kept_pages(pages, stops)
-        open_until = stops.select(*CRAWL_KEY, F.when(F.col("stop_reason") != "missing", F.col("stop")).alias("stop"))
-        state_of = pages.select(*PAGE_KEY, "state")
-        (candidates.join(kept, PAGE_KEY, "left_anti")
-         .join(state_of.where(F.col("state") == feeds.GOOD), PAGE_KEY, "left_semi")
-         .join(open_until, CRAWL_KEY)
-         .where(F.col("stop").isNull() | (F.col("page") < F.col("stop")))
-         .select(*PAGE_KEY, "domain", "body")
-         .write.parquet(f"{path}/pending"))
-
-        finished = stops.agg(F.count_if(F.col("stop_reason") != "missing")).first()[0]
-        variants_path = None
-        if old is None or finished != old.finished:
-            # Publish the rows of every variant touched so far; the untouched rest of the
-            # table is the stored table itself, so a completion never rewrites it whole.
-            variants_path = f"{path}/changed_variants"
-            arrived = self.spark.read.parquet(f"{path}/reduced")
-            touched = self.stored.join(arrived.select("variant_id"), "variant_id", "left_semi")
-            upsert.merge_reduced(touched, arrived).select(*VARIANT_COLUMNS).write.parquet(variants_path)
-        self.spark.createDataFrame([(batch_id, path, variants_path, finished)],
-                                   "batch_id long, path string, variants_path string, finished long") \
-            .write.mode("append").parquet(self.commits_path)
-        batch.unpersist()
+        touched = self.stored.join(broadcast_if_small(changed.select("variant_id")), "variant_id", "left_semi")
+        self._append(upsert.merge_reduced(touched, changed).select(*VARIANT_COLUMNS, F.lit(batch_id).alias("batch_id")),
+                     "variants")
 
     # -- results --------------------------------------------------------------------
 
+    def catch_up(self, landed: DataFrame) -> None:
+        """Take in all that has landed so far, then stop."""
+        self.start_pages(landed, available_now=True).awaitTermination()
+        self.start_variants(available_now=True).awaitTermination()
+
     def variant_table(self) -> DataFrame:
-        """The variant table of the latest committed state."""
-        version = self.latest()
-        if version is None:
-            return self.stored.select(*VARIANT_COLUMNS)
-        merged = upsert.merge_reduced(self.stored, self.spark.read.parquet(f"{version.path}/reduced"))
-        return merged.select(*VARIANT_COLUMNS)
+        """The stored table with every change written so far."""
+        latest = self._table("variants").groupBy("variant_id").agg(
+            F.max_by(F.struct(*VARIANT_COLUMNS), "batch_id").alias("row")).select("row.*")
+        ids = broadcast_if_small(latest.select("variant_id"))
+        return self.stored.select(*VARIANT_COLUMNS).join(ids, "variant_id", "left_anti").select(
+            *VARIANT_COLUMNS).unionByName(latest)
 
     def domain_status(self) -> DataFrame:
-        return self.stops().select("run_id", "domain_pos", "domain", "pages_kept", "stop_reason", "status")
+        """Per listed crawl its kept pages so far and why it stopped; 'missing' while it waits for a page."""
+        latest = self._table("status").groupBy(*CRAWL_KEY).agg(
+            F.max_by(F.struct("pages_kept", "stop_reason"), "batch_id").alias("s"))
+        crawls = feeds.domain_table(self.runs).join(self.runs.select("run_id", "max_pages"), "run_id")
+        unseen = F.when(F.col("max_pages") <= 0, "max_pages").otherwise(MISSING)
+        reason = F.coalesce("s.stop_reason", unseen)
+        return crawls.join(latest, CRAWL_KEY, "left").select(
+            *CRAWL_KEY, "domain", F.coalesce("s.pages_kept", F.lit(0)).alias("pages_kept"), reason.alias("stop_reason"),
+            F.when(reason == "empty", "ok").otherwise("fail").alias("status"))
 
     def ingest_counts(self) -> DataFrame:
-        return feeds.with_zero_counts(self._read(self.latest(), "counts", _COUNTS), self.stops())
-
-
-def start_ingest_stream(landed_stream: DataFrame, handler: StreamingIngest, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    """Run ``handler`` over a streaming DataFrame of landed pages."""
-    writer = landed_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        """Variant rows written so far by every listed crawl."""
+        pages = self._table("written").dropDuplicates(PAGE_KEY)
+        counts = pages.groupBy(*CRAWL_KEY).agg(F.sum("variants_written").alias("variants_written"))
+        return feeds.with_zero_counts(counts, feeds.domain_table(self.runs))
 
 
 def stream_state(spark: SparkSession, stored_path: str, runs: DataFrame, state_dir: str) -> StreamingIngest:
