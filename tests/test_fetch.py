@@ -6,9 +6,10 @@ The storefront responses below are made up for the test; no server is contacted.
 from __future__ import annotations
 
 import json
+import time
 
 from vitrine.operators import feeds
-from vitrine.sources.fetch import fetch_catalog_pages
+from vitrine.sources.fetch import fetch_catalog_pages, fetch_in_rounds, patient
 
 PRODUCTS = json.dumps({"products": [{"id": 1, "variants": [{"id": 10}]}]})
 EMPTY = json.dumps({"products": []})
@@ -52,7 +53,6 @@ def test_fetch_stops_like_the_ingest(spark):
 
 
 def test_fetch_in_rounds_lands_every_kept_page(spark, tmp_path):
-    from vitrine.sources.fetch import fetch_in_rounds
     crawls = spark.createDataFrame(
         [(1, i, d, 2 if d == "f.example" else None) for i, d in enumerate(sorted(SITES))],
         "run_id long, domain_pos int, domain string, max_pages int")
@@ -66,3 +66,30 @@ def test_fetch_in_rounds_lands_every_kept_page(spark, tmp_path):
                        "d.example": (0, "error"), "e.example": (0, "empty"), "f.example": (2, "missing")}
     pages = {(r["domain"], r["page"]) for r in landed.collect()}
     assert ("a.example", 4) in pages and ("f.example", 3) not in pages
+
+
+def test_a_host_gets_few_requests_at_once(spark, tmp_path):
+    def timed(url: str):
+        start = time.time()
+        time.sleep(0.1)
+        return 200, json.dumps({"products": [start, time.time()]}), None
+
+    crawls = spark.createDataFrame([(1, i, "big.example" if i < 3 else f"{i}.example", 8) for i in range(6)],
+                                   "run_id long, domain_pos int, domain string, max_pages int")
+    landed = fetch_in_rounds(crawls, str(tmp_path / "landing"), timed, partitions=16, per_host=2).collect()
+    assert len(landed) == 48
+    spans = [json.loads(r["body"])["products"] for r in landed if r["domain"] == "big.example"]
+    assert max(sum(s <= start < e for s, e in spans) for start, _ in spans) <= 2
+
+
+def test_passing_failures_are_tried_again():
+    def answers(*given):
+        left = list(given)
+        return patient(lambda url: left.pop(0), tries=3, pause=0), left
+
+    for given, want, unused in [
+            ([(None, None, "timeout"), (503, "", None), (200, "{}", None)], (200, "{}", None), 0),
+            ([(429, "", None), (429, "", None), (500, "x", None), (200, "", None)], (500, "x", None), 1),
+            ([(404, "", None), (200, "", None)], (404, "", None), 1)]:
+        fetch, left = answers(*given)
+        assert fetch("https://shop.example/") == want and len(left) == unused

@@ -10,7 +10,9 @@ Two schedules are offered. ``fetch_catalog_pages`` walks each crawl's pages
 in order inside one task (crawls spread across tasks). ``fetch_in_rounds``
 fetches a window of pages of every unfinished crawl per round, one request
 per row, so a storefront holding a large share of all pages is spread over
-many tasks; pages past a stop may be landed, and the ingest ignores them.
+many tasks; pages past a stop may be landed, and the ingest ignores them. A
+host is sent a bounded number of requests at a time, and requests that fail in
+passing are tried again.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import sys
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
@@ -38,6 +41,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Fetcher = Callable[[str], tuple]
 Responder = Callable[[DataFrame], DataFrame]
 
+PASSING_STATUSES = {429, 500, 502, 503, 504}  # overload and outages that often end by themselves
+
 
 def page_url(domain: str, page: int) -> str:
     return f"https://{domain}/products.json?page={page}"
@@ -59,6 +64,22 @@ def http_fetcher(timeout: float = 30.0) -> Fetcher:
     return fetch
 
 
+def patient(fetch: Fetcher, tries: int = 3, pause: float = 1.0) -> Fetcher:
+    """``fetch``, repeated while there is no response or one of ``PASSING_STATUSES``, at most ``tries`` times.
+
+    The pause before a repeat is ``pause`` seconds and doubles each time. The last answer counts.
+    """
+
+    def fetch_again(url: str) -> tuple:
+        for turn in range(tries):
+            answer = fetch(url)
+            if answer[0] is not None and answer[0] not in PASSING_STATUSES or turn == tries - 1:
+                return answer
+            time.sleep(pause * 2 ** turn)
+
+    return fetch_again
+
+
 def _has_products(body: str | None) -> bool:
     try:
         doc = json.loads(body)
@@ -85,7 +106,7 @@ def _crawl(fetcher: Fetcher, frames: Iterator[pd.DataFrame]) -> Iterator[pd.Data
 def fetch_catalog_pages(crawls: DataFrame, fetcher: Fetcher | None = None,
                         partitions: int | None = None) -> DataFrame:
     """Landed page rows for every crawl (run_id, domain_pos, domain, max_pages)."""
-    fetch = fetcher or http_fetcher()
+    fetch = fetcher or patient(http_fetcher())
     spread = crawls.repartition(partitions or crawls.sparkSession.sparkContext.defaultParallelism,
                                 "run_id", "domain_pos")
     return spread.mapInPandas(lambda frames: _crawl(fetch, frames), LANDED_PAGES_SCHEMA)
@@ -103,7 +124,7 @@ def _fetch_rows(fetcher: Fetcher, frames: Iterator[pd.DataFrame]) -> Iterator[pd
 
 def responses_over_http(fetcher: Fetcher | None = None) -> Responder:
     """A responder that sends one request per row (run_id, domain_pos, domain, page)."""
-    fetch = fetcher or http_fetcher()
+    fetch = fetcher or patient(http_fetcher())
     return lambda requests: requests.mapInPandas(lambda frames: _fetch_rows(fetch, frames), LANDED_PAGES_SCHEMA)
 
 
@@ -120,7 +141,7 @@ def _landed_before(landing_path: str, crawls: DataFrame) -> DataFrame | None:
 
 def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | None = None,
                     pages_per_round: int = 8, partitions: int | None = None,
-                    respond: Responder | None = None) -> DataFrame:
+                    respond: Responder | None = None, per_host: int = 2) -> DataFrame:
     """Fetch pages window by window for every crawl still running; land them at ``landing_path``.
 
     A crawl is running while all of its landed pages so far hold products and
@@ -128,7 +149,9 @@ def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | Non
     of its own and only those are parsed to see which crawls go on; a stopped
     job resumes from what was landed. With ``pages_per_round`` 1 no page past a
     crawl's end is requested. ``respond`` turns requests into landed rows (by
-    default over HTTPS with ``fetcher``). Returns the landing table.
+    default over HTTPS with ``fetcher``). A task sends one request at a time and a
+    host's requests are dealt to ``per_host`` tasks, so it gets no more at once.
+    Returns the landing table.
     """
     respond = respond or responses_over_http(fetcher)
     spark = crawls.sparkSession
@@ -155,7 +178,8 @@ def fetch_in_rounds(crawls: DataFrame, landing_path: str, fetcher: Fetcher | Non
         if requests.isEmpty():
             break
         folder = f"{landing_path}/round={number}"
-        respond(requests.repartition(n)).write.mode("append").parquet(folder)
+        dealt = requests.repartition(n, F.lower("domain"), F.pmod("page", F.lit(per_host)))
+        respond(dealt).write.mode("append").parquet(folder)
         asked = running.join(requests.select(*key).distinct(), key, "left_semi")
         running = go_on(asked, spark.read.schema(LANDED_PAGES_SCHEMA).parquet(folder))
         number += 1
