@@ -8,7 +8,8 @@ FM-index of its regions and streams them through backward search, which tells
 for every window the earliest document that holds it. Copies of a region are
 taken together beforehand and share its answer. An anchor with more regions than
 a shard can hold (a notice that countless documents carry, each in surroundings
-of its own) has its windows dealt out one by one instead.
+of its own) is split further: the windows that several of its regions hold are
+dealt to shards by a hash of their own, and searched there in the same way.
 """
 
 from __future__ import annotations
@@ -131,21 +132,6 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["anchor", "content", "doc_id", "low", "window"])
 
 
-def _compare_windows(regions: DataFrame) -> DataFrame:
-    """What ``_search_shard`` finds, for regions of anchors that no shard could hold.
-
-    Equal windows are combined before they move. Most windows have one region;
-    only the others are looked up again.
-    """
-    windows = checkpointed(regions.mapInArrow(
-        _single_windows, "anchor bigint, content bigint, doc_id bigint, low int, window bigint"))
-    shared = checkpointed(windows.groupBy("anchor", "window").agg(
-        F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    part = F.struct("low", (F.col("low") + 1).alias("high"), F.coalesce("earliest", "doc_id").alias("earliest"))
-    return windows.join(broadcast_if_small(shared), ["anchor", "window"], "left").groupBy("anchor", "content").agg(
-        F.collect_list(part).alias("parts"))
-
-
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words in the given spans and digest the rest."""
     for batch in batches:
@@ -201,14 +187,26 @@ def removed_passages(docs: DataFrame, shard_words: int = SHARD_WORDS) -> DataFra
         return _with_texts(source, asked).mapInArrow(
             _region_words, "anchor bigint, content bigint, doc_id bigint, words binary")
 
-    some = wanted.join(broadcast_if_small(crowded), "anchor", "left_anti")
-    shards = max(1, -(-(some.agg(words).first()[0] or 0) // shard_words))
-    found = checkpointed(texts_of(some).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
-        _search_shard, "anchor bigint, content bigint, "
-                       "parts array<struct<low:int, high:int, earliest:bigint>>"))
+    def search(some: DataFrame) -> DataFrame:
+        shards = max(1, -(-(some.agg(words).first()[0] or 0) // shard_words))
+        return checkpointed(texts_of(some).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard")).applyInArrow(
+            _search_shard, "anchor bigint, content bigint, parts array<struct<low:int, high:int, earliest:bigint>>"))
+
+    found = search(wanted.join(broadcast_if_small(crowded), "anchor", "left_anti"))
     if not crowded.isEmpty():
-        rest = wanted.join(broadcast_if_small(crowded), "anchor", "left_semi")
-        found = found.union(checkpointed(_compare_windows(texts_of(rest))))
+        rest = checkpointed(wanted.join(broadcast_if_small(crowded), "anchor", "left_semi"))
+        windows = checkpointed(texts_of(rest).mapInArrow(
+            _single_windows, "anchor bigint, content bigint, doc_id bigint, low int, window bigint"))
+        # Equal windows are combined before they move; one that only one region holds needs no search.
+        shared = windows.groupBy("window").agg(
+            F.min(F.struct("doc_id", "anchor", "content", "low")).alias("w"), F.count(F.lit(1)).alias("n")).where("n > 1")
+        alone = checkpointed(shared.select("window", "w.anchor", "w.content", "w.low").join(rest, ["anchor", "content"]).select(
+            F.col("window").alias("anchor"), F.col("window").alias("content"), "doc_id", "text_key",
+            (F.col("start") + F.col("low")).alias("start"), F.lit(1).alias("size")))
+        earliest = search(alone).select(F.col("anchor").alias("window"), F.col("parts")[0]["earliest"].alias("earliest"))
+        part = F.struct("low", (F.col("low") + 1).alias("high"), F.coalesce("earliest", "doc_id").alias("earliest"))
+        found = found.union(checkpointed(windows.join(broadcast_if_small(earliest), "window", "left").groupBy(
+            "anchor", "content").agg(F.collect_list(part).alias("parts"))))
     spans = spots.join(found, ["anchor", "content"]).select(
         "doc_id", "text_key", "start", F.explode("parts").alias("p")).where("p.earliest < doc_id").groupBy(
         "doc_id", "text_key").agg(F.array_sort(F.collect_set(F.struct(
