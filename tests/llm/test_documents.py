@@ -286,6 +286,25 @@ def test_personal_data_spans(spark):
         assert set(row["base_spans"].split(",")) <= set(row["spans"].split(",")) | {""}
 
 
+def test_learned_labelers_add_spans(spark):
+    """Numbers without a leading plus count by what surrounds them. All of them are made up."""
+    known = ["Write to ann@example.com or +1 (706) 555-3101.", "tel: +44 20 5550 1234, host 10.0.0.7", "card 4111 1111 1111 1111",
+             "phone +1 706 555 3102 today", "serial 1.2.3.999 and +12", "order 5555 5555 5555 5555 and +1 2"]
+    asked = {"Please call, tel (706) 555-3138 now": "phone:17:31", "my phone: 706-555-3138": "phone:10:22",
+             "contact joe(at)example.com": "email:8:26", "order 706-555-3138": "", "invoice (706) 555-3138": "",
+             "part 12-345-678": "", "serial 4111-111-1111": ""}
+    docs = spark.createDataFrame(list(enumerate(known * 20 + list(asked))), "doc_id bigint, text string")
+    got = {r["doc_id"]: r for r in personal_data.personal_data(docs).collect()}
+    assert {t: got[i]["spans"] for i, t in enumerate(asked, len(known) * 20)} == asked
+    assert not any(got[i]["base_spans"] for i in range(len(known) * 20, len(got)))
+
+
+def test_many_numbers_take_time_in_proportion(spark):
+    text = "12345 " * 100_000 + "1.2.3.4 " * 20_000
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert row["n_ip"] == 20_000 and row["spans"].startswith("ip:600000:600007,ip:600008:600015,")
+
+
 def test_reliable_labelers_are_trusted():
     from pyspark.sql import Row
 

@@ -1,15 +1,17 @@
 """Personal data found by labelers whose reliabilities are learned without labels.
 
-Patterns propose spans. Three labelers vote on each: a strict format check, a
-gazetteer of well-known beginnings and endings, and the words before the span.
-Expectation-maximisation over the counts of vote combinations estimates how
-reliable each labeler is; its beliefs then train a logistic span classifier.
-Spans that pass the format check are always reported; the classifier adds
-others. Everything runs as DataFrame expressions.
+Patterns propose spans. Three labelers vote on each: a strict format check, which
+abstains on looser shapes, a gazetteer of well-known beginnings and endings, and
+the words before the span. Expectation-maximisation over the counts of vote
+combinations estimates how reliable each labeler is; its beliefs then train a
+logistic classifier that also sees the span's digits and grouping. Spans that pass
+the format check are always reported; the classifier adds others. Everything runs
+as DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from math import prod
 
 from pyspark.ml.classification import LogisticRegression
@@ -46,27 +48,43 @@ KNOWN = {
     "email": r"(?i)\.(?:com|org|net|edu|gov|info|de|fr|es|uk|eu)$",
     "ip": r"^(?:10|127|172|192)\.",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[47]|6)",
-    "phone": r"^(?:\+?(?:1|33|34|44|49)\b|\()",
+    "phone": r"^(?:\+?(?:1|33|34|44|49)\b|\(?[2-9][0-9]{2}(?:\) ?|-)[2-9][0-9]{2}-[0-9]{4}$)",
 }
 CONTEXT_CHARS = 40
 VOTERS = ["format", "gazetteer", "context"]
+SHAPE = ["digits", "groups", "after_colon"]  # what the classifier sees beside the votes
+PART = 64  # matches are placed in parts: Spark copies all that an aggregate has gathered at every step
 
 
-def _spans(kind: str, pattern: str, text: Column, base: bool) -> Column:
-    """All matches of a pattern with their code-point positions and the text before them."""
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _spans(kind: str, pattern: str, text: Column, base: bool, least: int = 1) -> Column:
+    """The matches of a pattern of ``least`` characters or more, with their code-point positions and the text before them."""
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
                          F.split(text, pattern, -1).alias("gap"))
-    placed = F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string,before:string>>").alias("out")),
-        lambda a, m: F.struct(
-            (a["at"] + F.length(m["gap"]) + F.coalesce(F.length(m["match"]), F.lit(0))).alias("at"),
-            F.when(m["match"].isNull(), a["out"]).otherwise(F.concat(a["out"], F.array(F.struct(
-                (a["at"] + F.length(m["gap"])).alias("start"), m["match"].alias("match"),
-                F.right(m["gap"], F.lit(CONTEXT_CHARS)).alias("before"))))).alias("out")),
-        lambda a: a["out"])
-    return F.transform(placed, lambda s: F.struct(
-        F.lit(kind).alias("kind"), F.lit(base).alias("base"), s["start"].alias("start"),
-        (s["start"] + F.length(s["match"])).alias("end"), s["match"].alias("match"), s["before"].alias("before")))
+
+    def add(a: Column, m: Column) -> Column:
+        start = a["at"] + F.length(m["gap"])
+        span = F.array(F.struct(start.alias("start"), m["match"].alias("match"),
+                                F.right(m["gap"], F.lit(CONTEXT_CHARS)).alias("before")))
+        return F.struct((start + F.coalesce(F.length(m["match"]), F.lit(0))).alias("at"),
+                        F.when(F.length(m["match"]) >= least, F.concat(a["out"], span)).otherwise(a["out"]).alias("out"))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,match:string,before:string>>").alias("out"))
+    parts = _let(found, lambda f: F.transform(F.sequence(F.lit(1), F.size(f), F.lit(PART)), lambda i: F.aggregate(
+        F.slice(f, i, F.lit(PART)), nothing, add)))
+
+    def moved(part: Column, by: Column) -> Column:
+        return F.transform(part["out"], lambda s: F.struct(
+            F.lit(kind).alias("kind"), F.lit(base).alias("base"), (by + s["start"]).alias("start"),
+            (by + s["start"] + F.length(s["match"])).alias("end"), s["match"].alias("match"), s["before"].alias("before")))
+
+    return _let(parts, lambda p: _let(F.transform(p, lambda part: part["at"]), lambda sizes: F.flatten(F.transform(
+        p, lambda part, i: _let(F.aggregate(F.slice(sizes, F.lit(1), i), F.lit(0), lambda a, n: a + n),
+                                lambda by: moved(part, by))))))
 
 
 def luhn(digits: Column) -> Column:
@@ -98,12 +116,11 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     parts = []
     for i, (kind, sign, pattern, base) in enumerate(
             [(k, signs.get(k), p, True) for k, p in PATTERNS.items()] + [(k, s, p, False) for k, s, p in LOOSE]):
-        spans = _spans(kind, pattern, text, base)
+        # Single numbers are not worth a vote: a card has fourteen digits or more.
+        spans = _spans(kind, pattern, text, base, 13 if kind == "card" else 1)
         here = text.contains(sign) if sign else F.lit(True)
         parts.append(F.when(here & text.rlike(pattern), spans).otherwise(none))
-    # Single numbers are not worth a vote: a card has fourteen digits or more.
-    spans = F.filter(F.concat(*parts), lambda s: (s["kind"] != "card") | (F.length(s["match"]) >= 13))
-    rows = checkpointed(rows.select("doc_id", spans.alias("spans")))
+    rows = checkpointed(rows.select("doc_id", F.concat(*parts).alias("spans")))
     # A number whose check digit or parts are wrong is no card or address, whatever stands around it.
     return rows.select("doc_id", F.filter(F.transform("spans", _with_votes), lambda s: (
         s["format"] == 1) | s["kind"].isin("email", "phone")).alias("spans"))
@@ -120,9 +137,11 @@ def _with_votes(s: Column) -> Column:
     context = F.when(_by_kind(s["kind"], CONTEXT, s["before"]), 1).when(s["before"].rlike(OTHER_NUMBER), -1).otherwise(0)
     return F.struct(
         s["kind"].alias("kind"), s["base"].alias("base"), s["start"].alias("start"), s["end"].alias("end"),
-        F.when(valid_format(s["kind"], s["match"]), 1).otherwise(-1).alias("format"),
+        F.when(~s["base"], 0).when(valid_format(s["kind"], s["match"]), 1).otherwise(-1).alias("format"),
         F.when(_by_kind(s["kind"], KNOWN, s["match"]), 1).otherwise(0).alias("gazetteer"),
-        context.alias("context"))
+        context.alias("context"), F.least(F.length(F.regexp_replace(s["match"], "[^0-9]", "")), F.lit(20)).alias("digits"),
+        F.least(F.size(F.split(s["match"], "[^0-9A-Za-z]+")), F.lit(8)).alias("groups"),
+        s["before"].rlike(r"[:=]\s*$").cast("int").alias("after_colon"))
 
 
 def estimate_reliabilities(counts: list[Row], rounds: int = 50) -> tuple[float, dict[str, dict[int, tuple[float, float]]]]:
@@ -131,7 +150,8 @@ def estimate_reliabilities(counts: list[Row], rounds: int = 50) -> tuple[float,
     Returns the share of true spans and, per labeler and vote, how likely the vote
     is for a false and for a true span. Labelers are taken to err independently.
     """
-    belief = [0.9 if r["format"] > 0 else 0.6 if r["context"] > 0 else 0.1 for r in counts]
+    belief = [0.9 if r["format"] > 0 else 0.1 if r["format"] < 0 or r["context"] < 0 else
+              0.5 + 0.2 * (r["context"] + r["gazetteer"]) for r in counts]
     share, rates = 0.5, {}
     for _ in range(rounds):
         true = sum(b * r["n"] for b, r in zip(belief, counts))
@@ -147,10 +167,9 @@ def estimate_reliabilities(counts: list[Row], rounds: int = 50) -> tuple[float,
 
 def _span_classifier(spans: DataFrame):
     """A function from a span to its probability, trained on the labelers' combined beliefs."""
-    features = [*VOTERS, *[f"is_{k}" for k in KINDS[1:]]]
-    counts = spans.groupBy("kind", *VOTERS).agg(F.count(F.lit(1)).alias("n"))  # at most 4 x 27 rows
-    counts = checkpointed(counts)
-    rows = counts.collect()
+    features = [*VOTERS, *SHAPE, *[f"is_{k}" for k in KINDS[1:]]]
+    counts = checkpointed(spans.groupBy("kind", *VOTERS, *SHAPE).agg(F.count(F.lit(1)).alias("n")))  # few shapes
+    rows = counts.groupBy(*VOTERS).agg(F.sum("n").alias("n")).collect()  # at most 27
     if not rows:
         return lambda s: F.lit(0.0)
     share, rates = estimate_reliabilities(rows)
@@ -159,17 +178,17 @@ def _span_classifier(spans: DataFrame):
         for side in (0, 1):
             rate = F.when(F.col(v) == 1, rates[v][1][side]).when(F.col(v) == 0, rates[v][0][side]).otherwise(rates[v][-1][side])
             yes, no = (yes * rate, no) if side else (yes, no * rate)
-    believed = counts.select("n", *VOTERS, *[(F.col("kind") == k).cast("int").alias(f"is_{k}") for k in KINDS[1:]],
+    believed = counts.select("n", *VOTERS, *SHAPE, *[(F.col("kind") == k).cast("int").alias(f"is_{k}") for k in KINDS[1:]],
                              (yes / (yes + no)).alias("belief"))
     both = believed.select("*", F.explode(F.array(F.lit(0.0), F.lit(1.0))).alias("label")).withColumn(
         "weight", F.col("n") * F.when(F.col("label") == 1, F.col("belief")).otherwise(1 - F.col("belief")))
     fitted = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=25).fit(
         VectorAssembler(inputCols=features, outputCol="features").transform(both).coalesce(1))
-    weights = dict(zip(features, fitted.coefficients.tolist()))
+    weights = dict(zip(features, fitted.coefficients.toArray().tolist()))
 
     def probability(s: Column) -> Column:
         margin = F.lit(fitted.intercept)
-        for v in VOTERS:
+        for v in VOTERS + SHAPE:
             margin = margin + s[v] * weights[v]
         for k in KINDS[1:]:
             margin = margin + F.when(s["kind"] == k, weights[f"is_{k}"]).otherwise(0.0)
