@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,10 +36,15 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: The vocabulary's only special token: in a text, its string stands for this one id.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
 CACHED_WORDS = 120_000
+_LONGER_GAP = re.compile(r" (?:\s|\Z)")
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("i", ids).tobytes()
 
 
 class _WordIds(dict):
-    """Token ids (little-endian 32-bit) of a space-led word, remembered while it is in use.
+    """Token ids (32-bit, in the machine's order) of a space-led word, remembered while it is in use.
 
     When the cache is full, its words become the older half: those met again move back.
     """
@@ -59,20 +66,20 @@ class _WordIds(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encode(text), "<u4").tobytes()
+        return _packed(self.encode(text))
 
     def text_ids(self, text: str) -> bytes:
         """Ids of a whole text; what lies between special tokens is encoded on its own."""
         if SPECIAL not in text:
             return self.plain_ids(text)
-        return np.array([SPECIAL_ID], "<u4").tobytes().join(map(self.plain_ids, text.split(SPECIAL)))
+        return _packed([SPECIAL_ID]).join(map(self.plain_ids, text.split(SPECIAL)))
 
     def plain_ids(self, text: str) -> bytes:
         """Ids of a text without special tokens. A space before a visible character always starts a new
         piece of the split pattern, so words between single spaces are encoded alone."""
-        first, *rest = text.split(" ")
-        if not all(rest) or any(w[0].isspace() for w in rest):
+        if _LONGER_GAP.search(text):
             return self.ids(text)
+        first, *rest = text.split(" ")
         return self.ids(first) + b"".join(map(self.__getitem__, rest))
 
 
@@ -88,13 +95,13 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if vocabulary not in _ENCODERS:
             _ENCODERS[vocabulary] = _WordIds(vocabulary)
-        encode, end = _ENCODERS[vocabulary].text_ids, np.array([END_OF_DOCUMENT], "<u4").tobytes()
+        encode, end = _ENCODERS[vocabulary].text_ids, _packed([END_OF_DOCUMENT])
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 ids = [encode(t or "") + end for t in part.column("text").to_pylist()]
                 lengths = np.array([len(x) // 4 for x in ids], np.int64)
-                values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+                values = pa.array(np.frombuffer(b"".join(ids), "i4"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("row"), part.column("doc_id"), part.column("source"),
                      listed(values, lengths), pa.array(lengths)],
