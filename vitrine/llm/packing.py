@@ -106,6 +106,7 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
                     [part.column("row"), part.column("doc_id"), part.column("source"),
                      listed(values, lengths), pa.array(lengths)],
                     names=["row", "doc_id", "source", "ids", "n_tokens"])
+        pa.default_memory_pool().release_unused()  # idle workers stay next to those of later stages
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                        F.col("source").cast("string"), "text")
