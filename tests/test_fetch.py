@@ -82,6 +82,32 @@ def test_a_host_gets_few_requests_at_once(spark, tmp_path):
     assert max(sum(s <= start < e for s, e in spans) for start, _ in spans) <= 2
 
 
+def test_silent_hosts_are_waited_for_together(spark):
+    def silent(url: str):
+        time.sleep(0.5)
+        return None, None, "no response"
+
+    crawls = spark.createDataFrame([(1, i, f"{i}.example", None) for i in range(60)],
+                                   "run_id long, domain_pos int, domain string, max_pages int")
+    start = time.time()
+    landed = fetch_catalog_pages(crawls, silent, partitions=1).collect()
+    assert sorted((r["domain_pos"], r["page"], r["error"]) for r in landed) == [(i, 1, "no response") for i in range(60)]
+    assert time.time() - start < 15  # one after the other they take 30 seconds
+
+
+def test_a_silent_host_gets_one_try_until_it_responds():
+    asked = []
+    answers = [(None, None, "timeout")] * 4 + [(200, "{}", None), (503, "", None), (200, "x", None)]
+
+    def answer(url: str):
+        asked.append(url)
+        return answers[len(asked) - 1]
+
+    fetch = patient(answer, tries=3, pause=0)
+    got = [fetch(f"https://shop.example/{i}")[0] for i in range(4)]
+    assert got == [None, None, 200, 200] and [url[-1] for url in asked] == list("0001233")
+
+
 def test_passing_failures_are_tried_again():
     def answers(*given):
         left = list(given)

@@ -18,7 +18,7 @@ from vitrine.plans.ingest_jobs import ingest_storefronts
 from vitrine.plans.model_jobs import run_training, select_from
 from vitrine.plans.scoring_jobs import load_variants
 from vitrine.session import new_work_path
-from vitrine.sources.fetch import Responder, fetch_in_rounds
+from vitrine.sources import fetch
 from vitrine.sources.tables import stage_table, write_table, write_variants
 
 
@@ -94,16 +94,16 @@ def listed_crawls(runs: DataFrame) -> DataFrame:
     return feeds.domain_table(runs).join(runs.select("run_id", "max_pages"), "run_id")
 
 
-def fetch_and_select_top_k(spark: SparkSession, tables_dir: str, respond: Responder | None = None,
+def fetch_and_select_top_k(spark: SparkSession, tables_dir: str, respond: fetch.Responder | None = None,
                            n_clusters: int = 3, k: int = 10) -> DataFrame:
     """Fetch the listed storefronts, then run every step on what was landed; return the top k.
 
-    No page is requested past the one that ends its crawl. ``respond`` answers
-    the requests (by default over HTTPS).
+    No page is requested past the one that ends its crawl. ``respond`` turns crawls
+    into their landed pages (by default over HTTPS).
     """
     runs = load_runs(spark, tables_dir)
-    landed = fetch_in_rounds(listed_crawls(runs), new_work_path(spark, "landed-pages"), pages_per_round=1,
-                             respond=respond)
+    landed = stage_table((respond or fetch.fetch_catalog_pages)(listed_crawls(runs)),
+                         new_work_path(spark, "landed-pages"))
     selected = run_catalog(load_variants(spark, tables_dir), runs, landed, n_clusters, k)
     return selected.drop("score_difference")
 
@@ -136,4 +136,4 @@ def score_new_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_catalog_pages(spark: SparkSession, tables_dir: str, pages_per_round: int = 8) -> DataFrame:
     """Fetch every listed storefront's pages over HTTPS, round by round, into a landing table."""
     runs = load_runs(spark, tables_dir)
-    return fetch_in_rounds(listed_crawls(runs), new_work_path(spark, "landed-pages"), pages_per_round=pages_per_round)
+    return fetch.fetch_in_rounds(listed_crawls(runs), new_work_path(spark, "landed-pages"), pages_per_round=pages_per_round)

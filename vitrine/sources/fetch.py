@@ -7,12 +7,12 @@ status, body and error; the landed rows are written once and read from
 storage afterwards, because a retried task fetches again.
 
 Two schedules are offered. ``fetch_catalog_pages`` walks each crawl's pages
-in order inside one task (crawls spread across tasks). ``fetch_in_rounds``
-fetches a window of pages of every unfinished crawl per round, one request
-per row, so a storefront holding a large share of all pages is spread over
-many tasks; pages past a stop may be landed, and the ingest ignores them. A
-host is sent a bounded number of requests at a time, and requests that fail in
-passing are tried again.
+in order and asks for none past its end; a task follows many hosts at once, so
+slow and silent ones don't hold up the others. ``fetch_in_rounds`` fetches a
+window of pages of every unfinished crawl per round and can resume from what a
+stopped fetch landed; pages past a stop may be landed, and the ingest ignores
+them. A host is sent a bounded number of requests at a time, and requests that
+fail in passing are tried again.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -42,6 +44,7 @@ Fetcher = Callable[[str], tuple]
 Responder = Callable[[DataFrame], DataFrame]
 
 PASSING_STATUSES = {429, 500, 502, 503, 504}  # overload and outages that often end by themselves
+HOSTS_AT_ONCE = 32  # hosts that one task follows at a time
 
 
 def page_url(domain: str, page: int) -> str:
@@ -68,12 +71,18 @@ def patient(fetch: Fetcher, tries: int = 3, pause: float = 1.0) -> Fetcher:
     """``fetch``, repeated while there is no response or one of ``PASSING_STATUSES``, at most ``tries`` times.
 
     The pause before a repeat is ``pause`` seconds and doubles each time. The last answer counts.
+    A host that left all tries of a request without response gets one try for each further request,
+    until it responds.
     """
+    silent: dict[str, bool] = {}
 
     def fetch_again(url: str) -> tuple:
-        for turn in range(tries):
+        host = urlsplit(url).netloc.lower()
+        allowed = 1 if silent.get(host) else tries
+        for turn in range(allowed):
             answer = fetch(url)
-            if answer[0] is not None and answer[0] not in PASSING_STATUSES or turn == tries - 1:
+            if answer[0] is not None and answer[0] not in PASSING_STATUSES or turn == allowed - 1:
+                silent[host] = answer[0] is None
                 return answer
             time.sleep(pause * 2 ** turn)
 
@@ -88,27 +97,57 @@ def _has_products(body: str | None) -> bool:
     return isinstance(doc, dict) and isinstance(doc.get("products"), list) and bool(doc["products"])
 
 
+def walk(crawl, ask: Callable[[int], tuple]) -> Iterator[tuple]:
+    """The landed rows of one crawl, each asked for when it is taken: page 1 and on, up to the page that ends it.
+
+    ``ask`` answers a page number with (status, body, error).
+    """
+    page = 1
+    while pd.isna(crawl.max_pages) or page <= crawl.max_pages:
+        status, body, error = ask(page)
+        yield (crawl.run_id, crawl.domain_pos, crawl.domain, page, status, body, error, dt.datetime.now(dt.timezone.utc))
+        if status != 200 or not _has_products(body):
+            return
+        page += 1
+
+
+def _host_pages(fetcher: Fetcher, crawls: list) -> Iterator[tuple]:
+    """The landed rows of one host's crawls, one crawl after the other."""
+    for crawl in crawls:
+        yield from walk(crawl, lambda page: fetcher(page_url(crawl.domain, page)))
+
+
 def _crawl(fetcher: Fetcher, frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hosts: dict[str, list] = {}
     for frame in frames:
-        out = []
-        for row in frame.itertuples(index=False):
-            page = 1
-            while row.max_pages is None or pd.isna(row.max_pages) or page <= int(row.max_pages):
-                status, body, error = fetcher(page_url(row.domain, page))
-                out.append((row.run_id, row.domain_pos, row.domain, page, status, body, error,
-                            dt.datetime.now(dt.timezone.utc)))
-                if status != 200 or not _has_products(body):
-                    break
-                page += 1
-        yield pd.DataFrame(out, columns=[f.name for f in LANDED_PAGES_SCHEMA.fields])
+        for crawl in frame.itertuples(index=False):
+            hosts.setdefault(str(crawl.domain).lower(), []).append(crawl)
+    waiting = [_host_pages(fetcher, crawls) for crawls in hosts.values()]
+    asked = {}
+    with ThreadPoolExecutor(HOSTS_AT_ONCE) as pool:
+        while waiting or asked:
+            while waiting and len(asked) < HOSTS_AT_ONCE:
+                pages = waiting.pop()
+                asked[pool.submit(next, pages, None)] = pages
+            out = []
+            for answer in wait(asked, return_when=FIRST_COMPLETED).done:
+                pages = asked.pop(answer)
+                if answer.result() is not None:  # None: the host's crawls have ended
+                    out.append(answer.result())
+                    asked[pool.submit(next, pages, None)] = pages
+            yield pd.DataFrame(out, columns=LANDED_PAGES_SCHEMA.fieldNames())
 
 
 def fetch_catalog_pages(crawls: DataFrame, fetcher: Fetcher | None = None,
-                        partitions: int | None = None) -> DataFrame:
-    """Landed page rows for every crawl (run_id, domain_pos, domain, max_pages)."""
+                        partitions: int | None = None, per_host: int = 2) -> DataFrame:
+    """Landed page rows for every crawl (run_id, domain_pos, domain, max_pages).
+
+    A host's crawls are dealt to ``per_host`` tasks and a task sends it one request
+    at a time, so it gets no more at once.
+    """
     fetch = fetcher or patient(http_fetcher())
     spread = crawls.repartition(partitions or crawls.sparkSession.sparkContext.defaultParallelism,
-                                "run_id", "domain_pos")
+                                F.lower("domain"), F.pmod(F.hash("run_id", "domain_pos"), F.lit(per_host)))
     return spread.mapInPandas(lambda frames: _crawl(fetch, frames), LANDED_PAGES_SCHEMA)
 
 
