@@ -133,7 +133,7 @@ def score_new_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "variant_id", "title", "vendor", "price", "score", "cluster", "predicted_score")
 
 
-def fetch_catalog_pages(spark: SparkSession, tables_dir: str, pages_per_round: int = 8) -> DataFrame:
-    """Fetch every listed storefront's pages over HTTPS, round by round, into a landing table."""
-    runs = load_runs(spark, tables_dir)
-    return fetch.fetch_in_rounds(listed_crawls(runs), new_work_path(spark, "landed-pages"), pages_per_round=pages_per_round)
+def fetch_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every listed storefront's pages over HTTPS, up to the end of its crawl, into a landing table."""
+    crawls = listed_crawls(load_runs(spark, tables_dir))
+    return stage_table(fetch.fetch_catalog_pages(crawls), new_work_path(spark, "landed-pages"))
