@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import time
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_ingest import Ingest, apply, stored_table
 from tests.conftest import data_dir, rows_of
@@ -109,3 +112,53 @@ def test_periods_of_odd_states(spark):
     got = sorted((r["variant_id"], r["run_no"], r["next_no"], str(r["price"]), r["title"]) for r in periods.collect())
     assert got == [(1, 0, None, "None", None), (2, 0, None, "nan", "b"), (3, 0, 1, "1.0", "c"),
                    (3, 1, 3, "3.0", "c"), (3, 3, None, "1.0", "c"), (4, 2, None, "7.0", "d")]
+
+
+PERIODS = ("variant_id long, run_no long, next_no long, price double, available boolean, title string, vendor string, "
+           "grams long")
+
+
+def run_table(spark, n):
+    return spark.range(1, n + 1).select((F.col("id") + 100).alias("run_id"), F.col("id").alias("run_no"))
+
+
+def test_every_run_is_ranked_and_priced_on_its_own(spark):
+    """Periods made up for the test: changing scales, equal scores, few titles in the first runs, missing titles."""
+    rng, n_runs, k, rows = random.Random(5), 21, 4, []
+    for vid in range(150):
+        at = rng.choice([0, 0, 0, 5, 12, 20]) if vid % 5 else rng.choice([0, 1])
+        title = rng.choice([None, "a"]) if at < 5 else rng.choice("bcdefghij")
+        while at is not None:
+            end = rng.choice([None, at + 1, at + rng.randint(1, 9)])
+            end = None if end is None or end > n_runs else end
+            price = rng.choice([1.0, 2.0, 2.5, 9.99, 10.0, 10.01, rng.uniform(1, 400)])
+            rows.append((vid, at, end, price, rng.random() < 0.7, title, rng.choice("xy"), rng.choice([0, 5, 5000])))
+            at = end
+    periods, runs = spark.createDataFrame(rows, PERIODS), run_table(spark, n_runs)
+    tops, medians = set(), {}
+    for run in range(1, n_runs + 1):
+        table = [r for r in rows if r[1] <= run and (r[2] is None or r[2] > run)]
+        bounds = [(min(float(r[i]) for r in table), max(float(r[i]) for r in table)) for i in (3, 4, 7)]
+        best: dict = {}
+        for r in table:
+            p, a, g = [(float(r[i]) - low) / (high - low) if high > low else 0.0 for i, (low, high) in zip((3, 4, 7), bounds)]
+            best[r[5]] = max(best.get(r[5], (-1.0, 0)), (p * 0.4 + a * 0.3 + g * 0.3, -r[0]))
+        tops |= {(run, title) for title in sorted(best, key=best.get, reverse=True)[:k]}
+        for vendor in {r[6] for r in table if r[4]}:
+            medians[run + 100, vendor] = median(r[3] for r in table if r[4] and r[6] == vendor)
+    got = history.top_k_by_run(periods, runs, k).collect()
+    assert len(got) == len(tops) and {tuple(r) for r in got} == tops
+    got = {(r["run_id"], r["vendor"]): r["median_price"] for r in history.vendor_price_index(periods, runs).collect()}
+    assert got == pytest.approx(medians, rel=1e-12)
+
+
+def test_many_runs_cost_no_row_per_variant_and_run(spark):
+    """40,000 variants over 20,000 runs, made up for the test."""
+    runs = run_table(spark, 20_000)
+    periods = spark.range(1, 40_001).selectExpr(
+        "id AS variant_id", "0L AS run_no", "CAST(NULL AS bigint) AS next_no", "id / 100D AS price", "true AS available",
+        "string(id % 1000) AS title", "'v' AS vendor", "id % 7 AS grams")
+    start = time.time()
+    stability = history.top_k_stability(periods, runs, 10)
+    assert stability.where("previous_count = 10 and stayed = 10").count() == 19_999
+    assert time.time() - start < 100

@@ -7,7 +7,7 @@ any run is the set of stretches that cover the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.operators import scoring
@@ -82,22 +82,69 @@ def vendor_price_index(periods: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "vendor", "median_price")
 
 
+def _in_blocks(rows: DataFrame, n_runs: int) -> DataFrame:
+    """Each stretch as one or two blocks of runs (``start``, ``size`` a power of 2) that together cover it.
+
+    Two blocks may overlap, which does no harm to minima, maxima and best rows.
+    """
+    size = F.expr("shiftleft(1L, length(bin(last - first + 1)) - 1)")
+    first = F.greatest("run_no", F.lit(1).cast("bigint"))
+    last = F.coalesce(F.col("next_no") - 1, F.lit(n_runs).cast("bigint"))
+    covered = rows.withColumns({"first": first, "last": last}).where("first <= last").withColumn("size", size)
+    return covered.withColumn("start", F.explode(F.array_distinct(F.array("first", F.expr("last - size + 1")))))
+
+
+def _run_of_block() -> Column:
+    return F.explode(F.sequence(F.col("start"), F.col("start") + F.col("size") - 1)).alias("run_no")
+
+
+def _best_titles(rows: DataFrame, group: list[str], k: int, *carried: str) -> DataFrame:
+    """The k best titles of each group with their best row: score, minus_id, and the ``carried`` columns."""
+    best = rows.groupBy(*group, "title").agg(F.max(F.struct("score", "minus_id", *carried)).alias("best"))
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(F.col("best").desc()))
+    return best.withColumn("place", place).where(F.col("place") <= k)
+
+
 def top_k_by_run(periods: DataFrame, runs: DataFrame, k: int) -> DataFrame:
     """run_no and title of the k best products after every run, scaled anew on each run's table.
 
-    A cleaned variant gives one narrow row per run; per run and title only the
-    best row is shuffled, and each task keeps its k best per run.
+    Scores change with the scale, so no one ranking serves all runs. But the best
+    titles of each block of runs, ranked on one common scale, give k good titles for
+    every run, and the k-th of them is a floor: only variants that reach the floor of a
+    run on that run's own scale are ranked there. Floors are looked through once per
+    distinct scale, not per run.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    rows = _over_runs(scoring.positive_price(periods), runs.count())
-    bounds = rows.groupBy("run_no").agg(*scoring.bound_columns(FEATURES))
-    scaled = rows.join(broadcast_if_small(checkpointed(bounds)), "run_no").select(
-        "run_no", "title", "variant_id", *[scoring.scaled(f).alias(f"{f}_scaled") for f in FEATURES])
-    best = scoring.weighted_score(scaled).groupBy("run_no", "title").agg(
-        F.max(F.struct("score", F.negative("variant_id").alias("minus_id"))).alias("best"))
-    place = F.row_number().over(Window.partitionBy("run_no").orderBy(F.col("best").desc()))
-    return best.withColumn("place", place).where(F.col("place") <= k).select("run_no", "title")
+    cleaned = scoring.positive_price(periods).select(
+        "title", F.negative("variant_id").alias("minus_id"), *FEATURES, "run_no", "next_no")
+    blocks = _in_blocks(cleaned, runs.count())
+    limits = {f"{f}_{how}": getattr(F, how) for f in FEATURES for how in ("min", "max")}
+    merged = [how(name).alias(name) for name, how in limits.items()]
+    bounds = checkpointed(blocks.groupBy("start", "size").agg(*scoring.bound_columns(FEATURES))
+                          .select(_run_of_block(), *limits).groupBy("run_no").agg(*merged))
+    score = scoring.weighted_sum(scoring.scaled).alias("score")
+
+    common = blocks.crossJoin(F.broadcast(bounds.agg(*merged))).select(
+        "start", "size", "title", "minus_id", *FEATURES, score)
+    good = _best_titles(common, ["start", "size"], k, *FEATURES).select(
+        _run_of_block(), "title", "best.minus_id", *[f"best.{f}" for f in FEATURES])
+    good = checkpointed(_best_titles(good.join(F.broadcast(bounds), "run_no").select(
+        "run_no", "title", "minus_id", score), ["run_no"], k))
+
+    # A run with fewer than k titles has no floor; all of its titles are among the good ones.
+    floor = good.where(F.col("place") == k).select("run_no", F.struct("best.score", "best.minus_id").alias("floor"))
+    floors = checkpointed(bounds.join(floor, "run_no").withColumnRenamed("run_no", "at"))
+    scales = floors.groupBy(*limits).agg(F.min("floor").alias("floor"), F.min("at").alias("from"), F.max("at").alias("to"))
+    reaches = F.struct(score, "minus_id") >= F.col("floor")
+    goes_on = F.col("next_no").isNull()
+    able = cleaned.join(F.broadcast(scales), (F.col("run_no") <= F.col("to"))
+                        & (goes_on | (F.col("next_no") > F.col("from"))) & reaches, "left_semi")
+    ranked = able.join(F.broadcast(floors), (F.col("run_no") <= F.col("at"))
+                       & (goes_on | (F.col("next_no") > F.col("at"))) & reaches).select(
+        F.col("at").alias("run_no"), "title", "minus_id", score)
+    rows = ranked.unionByName(good.select("run_no", "title", "best.minus_id", "best.score"))
+    return _best_titles(rows, ["run_no"], k).select("run_no", "title")
 
 
 def top_k_stability(periods: DataFrame, runs: DataFrame, k: int = 10) -> DataFrame:

@@ -8,6 +8,8 @@ score comes from that row's own values.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,14 +94,19 @@ def minmax_scale(cleaned: DataFrame, bounds: DataFrame | None = None,
     return out.drop(*[f"{f}_{b}" for f in features for b in ("min", "max")])
 
 
-def weighted_score(scaled_rows: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
-    """Add ``score``: the weighted sum of the scaled features, added in feature order."""
+def weighted_sum(value: Callable[[str], Column], weights: dict[str, float] | None = None) -> Column:
+    """The weighted sum of ``value`` of each feature, added in feature order."""
     w = dict(DEFAULT_WEIGHTS if weights is None else weights)
     total = None
     for f in FEATURES:
-        term = F.col(f"{f}_scaled") * F.lit(float(w[f]))
+        term = value(f) * F.lit(float(w[f]))
         total = term if total is None else total + term
-    return scaled_rows.withColumn("score", total)
+    return total
+
+
+def weighted_score(scaled_rows: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """Add ``score``: the weighted sum of the scaled features."""
+    return scaled_rows.withColumn("score", weighted_sum(lambda f: F.col(f"{f}_scaled"), weights))
 
 
 def score_variants(variants: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
