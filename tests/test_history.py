@@ -161,4 +161,6 @@ def test_many_runs_cost_no_row_per_variant_and_run(spark):
     start = time.time()
     stability = history.top_k_stability(periods, runs, 10)
     assert stability.where("previous_count = 10 and stayed = 10").count() == 19_999
+    index = history.vendor_price_index(periods, runs)
+    assert index.where("median_price = 200.005").count() == 20_000
     assert time.time() - start < 100

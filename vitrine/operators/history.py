@@ -59,25 +59,45 @@ def price_history(periods: DataFrame, runs: DataFrame) -> DataFrame:
         "variant_id", "period", "valid_from", "valid_to", *STATE)
 
 
-def _over_runs(rows: DataFrame, n_runs: int) -> DataFrame:
-    """One row per run that a stretch covers; stretches before the first run count from it on."""
-    first = F.greatest("run_no", F.lit(1).cast("bigint"))
-    last = F.coalesce(F.col("next_no") - 1, F.lit(n_runs).cast("bigint"))
-    return rows.where(first <= last).withColumn("run_no", F.explode(F.sequence(first, last))).drop("next_no")
+def _alive(changes: DataFrame, key: list[str], asked: DataFrame) -> DataFrame:
+    """``asked`` (``key``, run_no and more) with ``n``, how many prices ``key`` holds after that run, where any."""
+    moves = changes.groupBy(*key, "run_no").agg(F.sum("change").alias("change"))
+    rows = moves.unionByName(asked.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*key).orderBy("run_no")  # rows of the same run count as well
+    return rows.withColumn("n", F.sum("change").over(so_far)).where("asked and n > 0").drop("change", "asked")
 
 
 def vendor_price_index(periods: DataFrame, runs: DataFrame) -> DataFrame:
     """Median price of each vendor's available variants after every run: run_id, vendor, median_price.
 
-    Equal prices that hold over the same runs are counted together before they
-    are spread over the runs, and again per run, so a vendor with very many
-    variants weighs no more than its distinct prices.
+    Prices are never listed per run. Only their comings and goings are kept, and the two
+    middle prices are narrowed down for all runs at once: to a wide price band, a
+    narrow band within it, then a price. Each step counts only what lies in the band
+    found before, so a run costs a few dozen counts per vendor however many variants it has.
     """
     offered = periods.where(F.col("available") & F.col("vendor").isNotNull() & ~F.isnan("price")
                             & (F.col("price") > 0) & (F.col("price") < float("inf")))
-    counted = offered.groupBy("vendor", "price", "run_no", "next_no").agg(F.count(F.lit(1)).alias("n"))
-    per_run = _over_runs(counted, runs.count()).groupBy("run_no", "vendor", "price").agg(F.sum("n").alias("n"))
-    medians = per_run.groupBy("run_no", "vendor").agg(F.percentile("price", 0.5, F.col("n")).alias("median_price"))
+    comes = F.struct(F.greatest("run_no", F.lit(1).cast("bigint")).alias("run_no"), F.lit(1).alias("change"))
+    goes = F.struct(F.col("next_no").alias("run_no"), F.lit(-1).alias("change"))
+    changes = offered.select("vendor", "price", F.inline(F.array(comes, goes))).where("run_no is not null")
+    changes = checkpointed(changes.groupBy("vendor", "price", "run_no").agg(F.sum("change").alias("change"))
+                           .where("change != 0")
+                           .select("*", F.lit(0).alias("all"), F.floor(F.log("price") * 4).alias("band"),
+                                   F.floor(F.log("price") * 80).alias("narrow_band")))
+
+    asked = changes.select("vendor").distinct().crossJoin(F.broadcast(runs.select("run_no")))
+    middle = F.explode(F.array_distinct(F.array(F.expr("(n + 1) div 2"), F.expr("n div 2 + 1")))).alias("place")
+    wanted = _alive(changes, ["vendor"], asked).select("vendor", "run_no", F.lit(0).alias("all"), middle)
+    for outer, inner in (("all", "band"), ("band", "narrow_band"), ("narrow_band", "price")):
+        wanted = checkpointed(wanted)
+        parts = changes.select("vendor", outer, inner).distinct()
+        asked = wanted.select("vendor", "run_no", outer).distinct().join(parts, ["vendor", outer])
+        upwards = Window.partitionBy("vendor", "run_no", outer).orderBy(inner)
+        counts = _alive(changes, ["vendor", outer, inner], asked).withColumn("upto", F.sum("n").over(upwards))
+        wanted = wanted.join(counts, ["vendor", "run_no", outer]).where("place <= upto and place > upto - n").select(
+            "vendor", "run_no", inner, F.expr("place - (upto - n)").alias("place"))
+    medians = wanted.groupBy("run_no", "vendor").agg(
+        (F.min("price") * 0.5 + F.max("price") * 0.5).alias("median_price"))
     return medians.join(broadcast_if_small(runs.select("run_no", "run_id")), "run_no").select(
         "run_id", "vendor", "median_price")
 
