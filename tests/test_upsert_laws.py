@@ -105,7 +105,21 @@ def test_shuffled_and_broadcast_merges_agree(spark):
     shuffled = upsert.merge_reduced(frame(spark, stored), reduced, broadcast_rows=0)
     assert table(broadcast) == table(shuffled)
     start = {r["variant_id"]: r for r in stored}
-    assert table(broadcast) == brute(apply(start, sorted(batch, key=lambda r: r["_seq"])))
+    want = brute(apply(start, sorted(batch, key=lambda r: r["_seq"])))
+    assert table(broadcast) == want
+    for most in (0, 1_000_000):
+        assert table(upsert.upsert_staged(frame(spark, stored), frame(spark, batch, True), broadcast_rows=most)) == want
+
+
+def test_known_variants_move_no_wide_columns(spark, tmp_path):
+    """A batch made up for the test: long descriptions of variants that are all stored."""
+    rows = [dict(variant_row(i, "A", i, 1.0, True, 1), description=f"{i}", _seq=i) for i in range(1, 40)]
+    frame(spark, rows, True).write.parquet(str(tmp_path / "batch"))
+    merged = upsert.upsert_staged(frame(spark, rows), spark.read.parquet(str(tmp_path / "batch")))
+    merged.write.parquet(str(tmp_path / "merged"))
+    assert table(spark.read.parquet(str(tmp_path / "merged"))) == brute({r["variant_id"]: r for r in rows})
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("Aggregate"):]  # all columns are reduced for new variants alone
 
 
 def test_large_batches_leave_a_bucketed_table_in_place(spark):

@@ -44,7 +44,7 @@ def ingest_storefronts(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = feeds.ingest_report(runs, stops, feeds.ingest_counts(flat, stops))
     write_table(report, new_work_path(spark, "ingest-report"))
     batch = feeds.with_arrival_seq(flat, runs)
-    merged = upsert.upsert(load_variants(spark, tables_dir), batch)
+    merged = upsert.upsert_staged(load_variants(spark, tables_dir), batch)
     return write_variants(merged, new_work_path(spark, "variants"))
 
 
