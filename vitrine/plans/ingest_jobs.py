@@ -110,7 +110,7 @@ def resume_ingest(spark: SparkSession, batch: DataFrame, state_path: str, log_pa
     state = read_variants(spark, state_path)
     done = spark.read.parquet(log_path)
     remaining = batch.join(broadcast_if_small(done), CRAWL_KEY, "left_anti")
-    return upsert.upsert(state, remaining)
+    return upsert.upsert_staged(state, remaining)
 
 
 def restart_ingest(spark: SparkSession, tables_dir: str, committed_crawls: int | None = None) -> DataFrame:
@@ -130,7 +130,7 @@ def restart_ingest(spark: SparkSession, tables_dir: str, committed_crawls: int |
         committed_crawls = order.count() // 2
     done = order.where(F.col("crawl_seq") <= committed_crawls)
     first_part = batch.join(broadcast_if_small(done.select(*CRAWL_KEY)), CRAWL_KEY, "left_semi")
-    stopped = upsert.upsert(load_variants(spark, tables_dir), first_part)
+    stopped = upsert.upsert_staged(load_variants(spark, tables_dir), first_part)
     state_path = new_work_path(spark, "ingest-state")
     log_path = new_work_path(spark, "ingest-log")
     commit_crawls(stopped, done, state_path, log_path)
