@@ -141,3 +141,8 @@ def test_ingest_into_buckets_equals_ingest(spark):
     want = rows_of(ingest_jobs.ingest_storefronts(spark, tables))
     for most in (0, 1_000_000):
         assert rows_of(ingest_jobs.ingest_into_buckets(spark, tables, broadcast_rows=most)) == want
+
+
+def test_buckets_stay_small_as_the_table_grows():
+    """A task sorts a bucket's whole rows, up to several kilobytes each."""
+    assert ingest_jobs.ROWS_PER_BUCKET * 4_000 <= 512 << 20

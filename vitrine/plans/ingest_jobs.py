@@ -17,7 +17,7 @@ from vitrine.schema import CRAWL_KEY
 from vitrine.session import broadcast_if_small, new_work_path
 from vitrine.sources.tables import read_variants, stage_table, write_bucketed_variants, write_table, write_variants
 
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 100_000
 LEAST_BUCKETS = 8
 
 
