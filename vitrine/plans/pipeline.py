@@ -59,7 +59,7 @@ def run_catalog(stored: DataFrame, runs: DataFrame, landed: DataFrame, n_cluster
     ingest_report = feeds.ingest_report(runs, stops, feeds.ingest_counts(flat, stops))
     write_table(ingest_report, out["ingest_report"])
     batch = feeds.with_arrival_seq(flat, runs)
-    merged = write_variants(upsert.upsert(stored, batch), out["variants"])
+    merged = write_variants(upsert.upsert_staged(stored, batch), out["variants"])
 
     # Score: clean, scale, weight, keep the best row per title.
     cleaned = scoring.positive_price(merged)
