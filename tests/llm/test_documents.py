@@ -213,6 +213,16 @@ def test_packed_tokens_come_back(docs, texts):
     assert sorted(filled)[1:] == [256] * (len(filled) - 1)
 
 
+def test_tokens_take_two_bytes_and_outlive_a_full_cache(docs, texts, monkeypatch):
+    sizes = [(r["n_tokens"], len(r["ids"])) for r in packing.tokenised(docs, packing.default_vocabulary()).collect()]
+    assert len(sizes) == len(texts) and all(size == 2 * n for n, size in sizes)
+    words = packing._Vocabulary(packing.default_vocabulary())
+    known = [text or "" for text in texts.values()]
+    whole = words.ids(known)
+    monkeypatch.setattr(packing, "CACHED_WORDS", 5)
+    assert [words.ids([text])[0] for text in known * 2] == whole * 2
+
+
 def test_sources_are_mixed_in_proportion(spark):
     rows = [(i, passage(i, 40), "en", "big" if i % 4 else "small") for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")

@@ -14,7 +14,6 @@ import base64
 import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.layout import running_total
-from vitrine.llm.text_arrays import listed
+from vitrine.llm.text_arrays import slices
 from vitrine.session import checkpointed, new_work_path
 
 LENGTH = 2048
@@ -35,55 +34,71 @@ END_OF_DOCUMENT = 1
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: The vocabulary's only special token: in a text, its string stands for this one id.
 SPECIAL, SPECIAL_ID = "<|endoftext|>", 50256
-CACHED_WORDS = 120_000
+CACHED_WORDS = 200_000
+TEXT_BYTES = 1 << 21  # tokenised at a time; a single longer text is taken alone
 _LONGER_GAP = re.compile(r" (?:\s|\Z)")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return array("i", ids).tobytes()
+class _Vocabulary:
+    """Token ids of texts, as bytes, by a byte-level BPE rank file.
 
-
-class _WordIds(dict):
-    """Token ids (32-bit, in the machine's order) of a space-led word, remembered while it is in use.
-
-    When the cache is full, its words become the older half: those met again move back.
+    Ids take two bytes each if the vocabulary allows it, else four. The ids of space-led words are
+    remembered; when they are too many, those of words that only one call of ``ids`` has met go first.
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
-        self.older: dict[str, bytes] = {}
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encode = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                        special_tokens={}).encode_ordinary
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word) or self.ids(" " + word)
-        if len(self) >= CACHED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        self[word] = ids
+        self.encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        most = max(SPECIAL_ID, *ranks.values())
+        self.type = np.dtype("<u2" if most < 1 << 16 else "<u4")
+        self.n_bytes = np.zeros(most + 1, np.int64)  # of each token
+        self.n_bytes[list(ranks.values())] = [len(token) for token in ranks]
+        self.words: dict[str, bytes] = {}
+        self.met_once: set[str] = set()
+
+    def packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.type).tobytes()
+
+    def encoded(self, text: str) -> bytes:
+        return self.packed(self.encoding.encode_ordinary(text))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts; what lies between special tokens is encoded on its own."""
+        parts = [text.split(SPECIAL) for text in texts]
+        ids = iter(self._plain_ids([plain for text in parts for plain in text]))
+        special = self.packed([SPECIAL_ID])
+        return [special.join([next(ids) for _ in text]) for text in parts]
+
+    def _plain_ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without special tokens. A space before a visible character always starts a new
+        piece of the split pattern, so words between single spaces are encoded alone."""
+        split = [[text] if _LONGER_GAP.search(text) else text.split(" ") for text in texts]
+        firsts = [self.encoded(words.pop(0)) for words in split]
+        self._learn(set().union(*split))
+        ids = [first + b"".join(map(self.words.__getitem__, words)) for first, words in zip(firsts, split)]
+        if len(self.words) > CACHED_WORDS:
+            for word in self.met_once:
+                del self.words[word]
+            self.met_once = set()
+            if len(self.words) > CACHED_WORDS * 3 // 4:
+                self.words = {}
         return ids
 
-    def ids(self, text: str) -> bytes:
-        return _packed(self.encode(text))
-
-    def text_ids(self, text: str) -> bytes:
-        """Ids of a whole text; what lies between special tokens is encoded on its own."""
-        if SPECIAL not in text:
-            return self.plain_ids(text)
-        return _packed([SPECIAL_ID]).join(map(self.plain_ids, text.split(SPECIAL)))
-
-    def plain_ids(self, text: str) -> bytes:
-        """Ids of a text without special tokens. A space before a visible character always starts a new
-        piece of the split pattern, so words between single spaces are encoded alone."""
-        if _LONGER_GAP.search(text):
-            return self.ids(text)
-        first, *rest = text.split(" ")
-        return self.ids(first) + b"".join(map(self.__getitem__, rest))
+    def _learn(self, words: set[str]) -> None:
+        """Encode the words that aren't known yet, all in one text."""
+        new = list(words - self.words.keys())
+        self.met_once -= words
+        self.met_once.update(new)
+        if new:
+            tokens = self.encoding.encode_to_numpy(" " + " ".join(new), disallowed_special=())
+            ends = np.cumsum([len(word.encode()) + 1 for word in new])
+            cuts = (np.searchsorted(np.cumsum(self.n_bytes[tokens]), ends) + 1) * self.type.itemsize
+            packed = tokens.astype(self.type).tobytes()
+            self.words.update(zip(new, map(packed.__getitem__, map(slice, [0, *cuts[:-1].tolist()], cuts.tolist()))))
 
 
-_ENCODERS: dict[str, _WordIds] = {}  # one per Python worker
+_VOCABULARIES: dict[str, _Vocabulary] = {}  # one per Python worker
 
 
 def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -91,26 +106,26 @@ def tokenised(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     ``vocabulary`` is the path of a byte-level BPE rank file that every machine
     holds. The string of its special token becomes that token, as its tokenizer does it.
+    ``ids`` are unsigned little-endian numbers of equal width, two bytes or four.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if vocabulary not in _ENCODERS:
-            _ENCODERS[vocabulary] = _WordIds(vocabulary)
-        encode, end = _ENCODERS[vocabulary].text_ids, _packed([END_OF_DOCUMENT])
+        if vocabulary not in _VOCABULARIES:
+            _VOCABULARIES[vocabulary] = _Vocabulary(vocabulary)
+        known = _VOCABULARIES[vocabulary]
+        end = known.packed([END_OF_DOCUMENT])
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = [encode(t or "") + end for t in part.column("text").to_pylist()]
-                lengths = np.array([len(x) // 4 for x in ids], np.int64)
-                values = pa.array(np.frombuffer(b"".join(ids), "i4"))
+            for start, stop in slices(batch.column("text"), TEXT_BYTES):
+                part = batch.slice(start, stop - start)
+                ids = [x + end for x in known.ids([t or "" for t in part.column("text").to_pylist()])]
+                lengths = pa.array([len(x) // known.type.itemsize for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), part.column("source"),
-                     listed(values, lengths), pa.array(lengths)],
+                    [part.column("row"), part.column("doc_id"), part.column("source"), pa.array(ids, pa.binary()), lengths],
                     names=["row", "doc_id", "source", "ids", "n_tokens"])
         pa.default_memory_pool().release_unused()  # idle workers stay next to those of later stages
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                        F.col("source").cast("string"), "text")
-    return rows.mapInArrow(run, "row bigint, doc_id bigint, source string, ids array<int>, n_tokens bigint")
+    return rows.mapInArrow(run, "row bigint, doc_id bigint, source string, ids binary, n_tokens bigint")
 
 
 def round_robin_order(length: int) -> list[Column]:
@@ -194,9 +209,12 @@ def _cut(shared: Broadcast):
         names, schedule = shared.value
         number = {name: i for i, name in enumerate(names)}
         for batch in batches:
-            ids = batch.column("ids")
-            values, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
-            begin, size = batch.column("place").to_numpy(), np.diff(bounds)
+            if not len(batch):
+                continue
+            ids = b"".join(batch.column("ids").to_pylist())
+            begin, size = batch.column("place").to_numpy(), batch.column("n_tokens").to_numpy()
+            bounds = np.concatenate(([0], np.cumsum(size)))
+            values = np.frombuffer(ids, f"<u{len(ids) // bounds[-1]}").astype("<u4")
             queue = np.array([number[name] for name in batch.column("queue").to_pylist()], np.int64)
             first = schedule.sequence(queue, begin)
             pieces = schedule.sequence(queue, begin + size - 1) - first + 1
@@ -214,7 +232,7 @@ def _cut(shared: Broadcast):
                     zip((bounds[doc] + start).tolist(), (bounds[doc] + end).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(doc)), pa.array(start), pa.array(high - low),
-                 pa.array(sums, pa.int64()), pa.array(size[doc].astype(np.int64)), pa.array(sequence), pa.array(offset)],
+                 pa.array(sums, pa.int64()), pa.array(size[doc]), pa.array(sequence), pa.array(offset)],
                 names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
     return run
@@ -260,7 +278,7 @@ def packed_pieces(docs: DataFrame, vocabulary: str, length: int = LENGTH,
     queues.sort(key=lambda q: (q[0], q[1] or ""))
     schedule = Schedule(np.array([q[2] for q in queues], np.int64), np.array([q[0] for q in queues], float), length)
     shared = spark.sparkContext.broadcast(([q[1] for q in queues], schedule))
-    return tokens.select("row", "doc_id", "ids").join(placed, "row").select("doc_id", "ids", "queue", "place").mapInArrow(
+    return tokens.select("row", "doc_id", "ids", "n_tokens").join(placed, "row").drop("row").mapInArrow(
         _cut(shared), "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
                       "sequence_id bigint, offset bigint")
 
