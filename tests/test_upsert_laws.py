@@ -96,6 +96,20 @@ def test_hand_worked_scoring(spark):
     assert math.isclose(scores[1], 0.7) and math.isclose(scores[4], 0.0)
 
 
+def test_wide_rows_stay_in_place_when_many_ids_arrive(spark, tmp_path):
+    """More ids than one broadcast takes, and one arrival twice: no description is shuffled."""
+    stored = [variant_row(i, f"T{i}", i, float(i), True, i) for i in range(1, 30)]
+    batch = [dict(variant_row(i % 40 + 1, "N", 1, float(i), i % 2 == 0, i), _seq=i) for i in range(60)]
+    frame(spark, stored).write.parquet(str(tmp_path / "stored"))
+    frame(spark, batch, True).write.parquet(str(tmp_path / "batch"))
+    old, new = (spark.read.parquet(str(tmp_path / name)) for name in ("stored", "batch"))
+    merged = upsert.upsert_staged(old, new, broadcast_rows=10)
+    assert table(merged) == brute(apply({r["variant_id"]: r for r in stored}, batch))
+    assert "SortMergeJoin" not in merged._jdf.queryExecution().sparkPlan().toString()
+    twice = upsert.upsert_staged(old, new.unionByName(new), broadcast_rows=10)
+    assert table(twice) == table(merged)
+
+
 def test_shuffled_and_broadcast_merges_agree(spark):
     stored = [variant_row(i, f"T{i}", i, float(i), True, i) for i in range(1, 30)]
     batch = [dict(variant_row(i % 40 + 1, "N", 1, None if i % 7 == 0 else float(i), i % 2 == 0, i), _seq=i)
