@@ -49,3 +49,19 @@ def test_stream_equals_batch_after_every_part(spark, tmp_path):
     # Each part writes only the variants it changed: 10 and 20; 10 (first seen earlier) and 11; 13; none.
     assert changed == [2, 4, 5, 5]
     assert {r["stop_reason"] for r in ingest.domain_status().collect()} == {"empty", "missing", "status", "max_pages"}
+
+
+def test_no_descriptions_in_the_variant_stream(spark, tmp_path, monkeypatch):
+    accept_repeated_keys(spark)
+    runs = spark.createDataFrame(RUNS, "run_id bigint, started_at string, domains_json string, max_pages int")
+    spark.createDataFrame(PARTS[1], LANDED_PAGES_SCHEMA).write.parquet(str(tmp_path / "landed"))
+    changed, write = [], StreamingIngest._write_variants
+
+    def watched(self, rows, batch_id):
+        changed.append(rows.schema.simpleString())
+        write(self, rows, batch_id)
+
+    monkeypatch.setattr(StreamingIngest, "_write_variants", watched)
+    StreamingIngest(spark, spark.createDataFrame([], VARIANT_SCHEMA), runs, str(tmp_path / "state")).catch_up(
+        spark.readStream.schema(LANDED_PAGES_SCHEMA).parquet(str(tmp_path / "landed")))
+    assert changed and not any("description" in columns for columns in changed)
