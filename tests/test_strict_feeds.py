@@ -78,3 +78,13 @@ def test_unfinished_segments_are_an_error(spark):
     scaled = models.rescale_products(load_products(spark, data_dir("sf0.001")))
     with pytest.raises(RuntimeError):
         models.kmeans_segments(scaled, 3, polish_rounds=1)
+
+
+def test_a_timestamp_reads_its_field_once(spark):
+    assert str(normalize_timestamp(F.col("field_text"))).count("field_text") == 1
+    texts = {"2024-01-02": "2024-01-02 00:00:00", "2024-01-02 03:04+02:00": "2024-01-02 03:04:00",
+             "2024-01-02T03:04:05.678Z": "2024-01-02 03:04:05", "2024-01-02+02:00": "2024-01-02 00:00:00",
+             "2024-01-02T03:04.5": "2024-01-02 03:04:00", "2024-01-02.5": None, "2024-01": None, "": None, "2024-02-30": None}
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = rows.orderBy("i").select(normalize_timestamp(F.col("t")).cast("string")).collect()
+    assert [r[0] for r in got] == list(texts.values())
