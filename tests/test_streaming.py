@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 
+from pyspark.sql import Row
+
 from tests.conftest import rows_of
 from vitrine.operators import feeds, upsert
 from vitrine.schema import LANDED_PAGES_SCHEMA, VARIANT_SCHEMA
 from vitrine.session import accept_repeated_keys
+from vitrine.streaming.crawl_tracker import CrawlTracker
 from vitrine.streaming.ingest_stream import StreamingIngest
 
 RUNS = [(1, "2024-01-01 00:00:00", '["a","b","c","d"]', None), (2, "2024-01-02 00:00:00", '["a"]', 2), (3, "2024-01-03 00:00:00", '["e"]', 0)]
@@ -65,3 +68,56 @@ def test_no_descriptions_in_the_variant_stream(spark, tmp_path, monkeypatch):
     StreamingIngest(spark, spark.createDataFrame([], VARIANT_SCHEMA), runs, str(tmp_path / "state")).catch_up(
         spark.readStream.schema(LANDED_PAGES_SCHEMA).parquet(str(tmp_path / "landed")))
     assert changed and not any("description" in columns for columns in changed)
+
+
+class CountedState:
+    """State of one crawl, kept in memory, that counts the calls on it."""
+
+    def __init__(self):
+        self.calls, self.value, self.pages = 0, None, {}
+
+    def getValueState(self, *_):
+        return self
+
+    getMapState = getValueState
+
+    def __getattribute__(self, name):
+        if name in ("get", "update", "exists", "containsKey", "getValue", "removeKey", "updateValue", "clear"):
+            self.calls += 1
+        return object.__getattribute__(self, name)
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def containsKey(self, key):
+        return key in self.pages
+
+    def getValue(self, key):
+        return self.pages[key]
+
+    def removeKey(self, key):
+        del self.pages[key]
+
+    def updateValue(self, key, value):
+        self.pages[key] = value
+
+    def clear(self):
+        self.pages.clear()
+
+
+def test_a_crawl_asks_its_state_seldom():
+    landed = Row("page", "state", "max_pages", "file", "row")
+    tracker, state = CrawlTracker(), CountedState()
+    tracker.init(state)
+
+    def events(*pages):
+        return [tuple(e) for e in tracker.handleInputRows((1, 0), iter([landed(p, s, None, "f", p) for p, s in pages]), None)]
+
+    assert events((1, feeds.GOOD)) == [(1, 0, 1, None, "f", 1), (1, 0, 1, "missing", None, None)]
+    assert state.calls == 2  # read and written once
+    assert events((3, feeds.GOOD), (4, "empty")) == []
+    assert events((2, feeds.GOOD)) == [(1, 0, 2, None, "f", 2), (1, 0, 3, None, "f", 3), (1, 0, 3, "empty", None, None)]
+    assert state.pages == {} and events((5, feeds.GOOD)) == []
