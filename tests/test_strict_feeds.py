@@ -80,6 +80,15 @@ def test_unfinished_segments_are_an_error(spark):
         models.kmeans_segments(scaled, 3, polish_rounds=1)
 
 
+def test_plain_descriptions_need_no_parser(monkeypatch):
+    fragments = {'<p>Soft <B>cotton</B>,&nbsp;navy</p>\n<li class="x">a &lt; b</li>': "Soft cotton ,\u00a0navy a < b", "x<br/>y": "x y"}
+    assert all(html_text(h) == text for h, text in fragments.items())
+    hidden = "<p>a</p><script>if (1) '<b>x</b>'</script><!-- <b>c</b> --><p>d</p>"
+    assert html_text(hidden) == "a d"
+    monkeypatch.setattr("vitrine.functions.html_text._TextCollector", None)
+    assert all(html_text(h) == text for h, text in fragments.items())
+
+
 def test_a_timestamp_reads_its_field_once(spark):
     assert str(normalize_timestamp(F.col("field_text"))).count("field_text") == 1
     texts = {"2024-01-02": "2024-01-02 00:00:00", "2024-01-02 03:04+02:00": "2024-01-02 03:04:00",
